@@ -124,7 +124,7 @@ def fit_regressor(
     features: Sequence[str],
     categorical: Sequence[str] = (),
     buckets: dict[str, Sequence[float]] | None = None,
-    max_iter: int = 100,
+    max_iter: int = 10,
     reg: float = 0.3,
     l1_ratio: float = 0.8,
 ) -> PipelineModel:
