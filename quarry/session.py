@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: adaptive execution (coalescing and skew-join splitting),
-# UTC wall time for timestamps, and no web UI.
+# UTC wall time for timestamps, no web UI, and stream state kept in RocksDB (off the JVM
+# heap, so state may outgrow executor memory) with changelog checkpoints, which write
+# only each batch's changes to the checkpoint folder.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -13,6 +15,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -66,7 +66,6 @@ def hashtag_stream_totals(spark: SparkSession, data_dir: str, replay: Replay | N
     stage(spark, data_dir, replay)
     query, table = start_tag_totals(spark, replay)
     drain(query)
-    table.refresh()
     return table.read()
 
 
@@ -89,7 +88,6 @@ def trending_hashtags_stream(
     stage(spark, data_dir, replay)
     query, table = start_window_counts(spark, replay)
     drain(query)
-    table.refresh()
     return table.read().where(F.col("n") > more_than)
 
 

@@ -10,11 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-BATCH_COLUMN = "_batch_id"
+BATCH_COLUMN = "batch_id"
 
 
 def _trigger(writer, every: str | None):
@@ -35,9 +34,12 @@ def drain(query: StreamingQuery) -> StreamingQuery:
 class UpdateTable:
     """A keyed result table fed by an update-mode stream, queryable under ``name``.
 
-    Each micro-batch's changed rows are written to their own folder, tagged with the
-    batch id; the table holds, per key, the row of the latest batch.  Writing a batch
-    replaces any earlier attempt of the same batch, so retries do not duplicate it.
+    Each micro-batch's changed rows are written to their own folder
+    ``batch_id=<id>``; the table holds, per key, the row of the latest batch.  Writing
+    a batch replaces any earlier attempt of the same batch, so retries do not
+    duplicate it.  The name is registered once as a SQL view over the folder: Spark
+    resolves such a view again at every use, so each query sees the batches
+    committed so far without re-registering anything per batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str], schema: T.StructType):
@@ -45,26 +47,26 @@ class UpdateTable:
         self.folder = folder.rstrip("/")
         self.name = name
         self.keys = list(keys)
-        self.schema = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-        self.refresh()
+        self.schema = schema
+        # An empty batch before the first one, so the view resolves from the start.
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.folder}/{BATCH_COLUMN}=-1")
+        values = [f.name for f in schema.fields if f.name not in self.keys]
+        keys_sql = ", ".join(f"`{k}`" for k in self.keys)
+        latest = ", ".join(f"'{v}', `{v}`" for v in values)
+        picked = ", ".join(f"latest.`{v}` AS `{v}`" for v in values)
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS "
+            f"SELECT {keys_sql}, {picked} FROM ("
+            f"SELECT {keys_sql}, max_by(named_struct({latest}), {BATCH_COLUMN}) AS latest "
+            f"FROM parquet.`{self.folder}` GROUP BY {keys_sql})"
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        tagged.write.mode("overwrite").parquet(f"{self.folder}/batch-{batch_id:012d}")
-        self.refresh()
+        batch.write.mode("overwrite").parquet(f"{self.folder}/{BATCH_COLUMN}={batch_id}")
 
     def read(self) -> DataFrame:
         """The current table: latest row per key over the batches written so far."""
-        rows = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.folder)
-        values = [f.name for f in self.schema.fields if f.name not in self.keys and f.name != BATCH_COLUMN]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v")
-        )
-        return latest.select(*self.keys, *[F.col(f"v.`{c}`").alias(c) for c in values])
-
-    def refresh(self) -> None:
-        self.spark.createDataFrame([], self.schema).write.mode("ignore").parquet(f"{self.folder}/empty")
-        self.read().createOrReplaceTempView(self.name)
+        return self.spark.table(self.name)
 
     def start(self, stream: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         writer = stream.writeStream.outputMode("update").foreachBatch(self.write_batch)

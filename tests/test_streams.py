@@ -36,7 +36,6 @@ def test_stream_totals_resume_after_stop(spark, sf0001, tmp_path):
         os.link(f"{staged}/{name}", f"{replay.shards}/{name}")
     query, table = hs.start_tag_totals(spark, replay, "resume_totals")
     drain(query)
-    table.refresh()
     assert _sorted(table.read()) == _sorted(tw.hashtag_totals(spark, sf0001))
 
 
