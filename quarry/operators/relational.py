@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.numeric import is_prime
 from quarry.functions.parsing import split_on
 
 ColumnLike = Column | str
@@ -61,10 +62,8 @@ def complete_cases(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def filter_primes(df: DataFrame, col: str) -> DataFrame:
-    """Keep rows whose integer ``col`` is prime."""
-    from quarry.functions.numeric import is_prime
-
-    return df.where(is_prime(F.col(col)))
+    """Keep rows whose integer ``col`` is prime (exact for all 64-bit values)."""
+    return df.where(is_prime(col))
 
 
 def select_positions(df: DataFrame, positions: dict[int, str]) -> DataFrame:

@@ -242,9 +242,15 @@ FROM tweets
 WHERE posted_at IS NOT NULL AND epoch_us(received_at) - epoch_us(posted_at) > 86400000000
 """
 
-LATEST_TWEET_STATE_SQL = """
+# Ties on (received_at, likes) go to the greatest remaining columns, in schema order,
+# NULL lowest -- the same total order the merge uses.
+_LATEST_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ["received_at", "likes"] + [f.name for f in TWEET_SCHEMA.fields if f.name not in ("tweet_id", "received_at", "likes")]
+)
+LATEST_TWEET_STATE_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY received_at DESC, likes DESC) AS rn FROM tweets)
+  SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY {_LATEST_ORDER}) AS rn FROM tweets)
 WHERE rn = 1
 """
 

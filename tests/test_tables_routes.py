@@ -15,6 +15,7 @@ EXACT = [
     (bb.allstar_players_per_team, bb.ALLSTAR_PLAYERS_PER_TEAM_SQL, True, 9),
     (tp.celsius_readings, tp.CELSIUS_READINGS_SQL, False, 12),
     (tp.mean_celsius, tp.MEAN_CELSIUS_SQL, False, 9),
+    (tp.prime_reading_count, tp.PRIME_READING_COUNT_SQL, False, 9),
     (rt.parse_airports, rt.PARSE_AIRPORTS_SQL, False, 12),
     (rt.home_route_edges, rt.HOME_ROUTE_EDGES_SQL, False, 9),
     (rt.home_graph_size, rt.HOME_GRAPH_SIZE_SQL, False, 9),
