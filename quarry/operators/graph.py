@@ -12,14 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.sources.storage import cut_lineage
+from quarry.operators.sizing import fits_broadcast, keyed_size
+from quarry.sources.storage import bucketed_table, cut_lineage
 
 # Whitespace that separates targets in a link line.
 _TARGET = r"[^ \t\n\r\f\u000b]+"
 
-# Above this many vertices the rank table is joined by shuffling, not broadcast.
-BROADCAST_VERTEX_LIMIT = 1_000_000
-
 
 def parse_adjacency(lines: DataFrame, col: str = "value") -> DataFrame:
     """Link lines to edges ``(src, dst)``, one per listed target.
@@ -76,7 +74,7 @@ def pagerank(
     edges: DataFrame,
     iterations: int = 10,
     initial: DataFrame | None = None,
-    checkpoint_every: int = 1,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Undamped PageRank: each round rank(v) = sum of rank(u) / outdeg(u) over edges u -> v.
 
@@ -84,34 +82,49 @@ def pagerank(
     unless ``initial`` ``(id, rank)`` is given.  A vertex that receives nothing has no
     rank from then on, and one without out-edges passes nothing on, so ranks may sum to
     less than one.  Returns ``(id, rank)`` ordered by rank descending, then id.
+
+    The edge table never moves between rounds.  When the rank table is within the
+    broadcast limit (measured, default: the session threshold) it is broadcast to the
+    edges; otherwise edges and ranks are bucketed tables on the same key, joined
+    bucket by bucket.  Either way each round shuffles only the per-partition partial
+    sums of the contributions, and writes its ranks to the shared folder, so plans do
+    not grow with the round count.
     """
     spark = edges.sparkSession
     distinct_edges = edges.select("src", "dst").distinct()
     out_degree = distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    # Loop-invariant: each edge with its share 1/outdeg(src), materialised once.
-    shares = cut_lineage(
-        distinct_edges.join(out_degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("share"))
-    )
+    shares = distinct_edges.join(out_degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("share"))
     if initial is None:
         vertices = shares.select(F.col("src").alias("id")).union(shares.select(F.col("dst").alias("id"))).distinct()
-        n_vertices = vertices.count()
+        vertices = cut_lineage(vertices)
+        n_vertices, size = keyed_size(vertices, "id")
         if n_vertices == 0:
             return spark.createDataFrame([], "id string, rank double")
         ranks = vertices.select("id", F.lit(1.0 / n_vertices).alias("rank"))
     else:
-        ranks = initial.select("id", F.col("rank").cast("double"))
-        n_vertices = ranks.count()
-    ranks = cut_lineage(ranks)
-    small = n_vertices <= BROADCAST_VERTEX_LIMIT
-    for i in range(iterations):
-        side = F.broadcast(ranks) if small else ranks
-        contributions = shares.join(side.withColumnRenamed("id", "src"), "src").select(
-            "dst", (F.col("rank") * F.col("share")).alias("c")
-        )
-        ranks = contributions.groupBy(F.col("dst").alias("id")).agg(F.sum("c").alias("rank"))
-        if (i + 1) % checkpoint_every == 0 or i + 1 == iterations:
-            ranks = cut_lineage(ranks)
-    return ranks.orderBy(F.desc("rank"), F.asc("id"))
+        ranks = initial.select("id", F.col("rank").cast("double").alias("rank"))
+        _n, size = keyed_size(ranks, "id")
+    # Inside the loop ranks are keyed by the vertex they flow out of.
+    ranks = ranks.select(F.col("id").alias("src"), "rank")
+    if fits_broadcast(spark, size, broadcast_bytes):
+        shares = cut_lineage(shares)
+        persist = cut_lineage
+        rank_side = F.broadcast
+    else:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        shares = bucketed_table(shares, "src", buckets, "pagerank_shares")
+
+        def persist(df: DataFrame) -> DataFrame:
+            return bucketed_table(df, "src", buckets, "pagerank_ranks")
+
+        def rank_side(df: DataFrame) -> DataFrame:
+            return df
+
+    ranks = persist(ranks)
+    for _ in range(iterations):
+        contributions = shares.join(rank_side(ranks), "src").select("dst", (F.col("rank") * F.col("share")).alias("c"))
+        ranks = persist(contributions.groupBy(F.col("dst").alias("src")).agg(F.sum("c").alias("rank")))
+    return ranks.select(F.col("src").alias("id"), "rank").orderBy(F.desc("rank"), F.asc("id"))
 
 
 # ---------------------------------------------------------------- property graphs
@@ -168,12 +181,17 @@ def one_way_neighbours(edges: DataFrame, origin: str | None = None, include_dead
     return one_way.select("a", "b")
 
 
-def hops_to_landmarks(vertices: DataFrame, edges: DataFrame, landmarks: list[str]) -> DataFrame:
+def hops_to_landmarks(
+    vertices: DataFrame, edges: DataFrame, landmarks: list[str], broadcast_bytes: int | None = None
+) -> DataFrame:
     """``(id, landmark, hops)``: fewest directed edges from each vertex to each landmark.
 
     Breadth-first search backwards from the landmarks: each round follows edges into
-    the current frontier, keeps vertices not reached before, and checkpoints the visited
-    set.  It stops when no frontier is left.  Unreachable vertices have no row.
+    the current frontier, keeps vertices not reached before, and writes the new
+    frontier and the visited set to the shared folder.  It stops when no frontier is
+    left.  The frontier is measured each round (that pass also tells whether it is
+    empty) and broadcast to the edges only when it fits the broadcast limit; a larger
+    frontier is joined by shuffling.  Unreachable vertices have no row.
     """
     spark = edges.sparkSession
     ids = vertices.select("id").distinct()
@@ -184,13 +202,15 @@ def hops_to_landmarks(vertices: DataFrame, edges: DataFrame, landmarks: list[str
     )
     visited = frontier
     hops = 0
-    while frontier.limit(1).count() > 0:
+    while True:
+        size, size_bytes = keyed_size(frontier, "id")
+        if size == 0:
+            break
         hops += 1
-        step = (
-            reverse.join(frontier.select(F.col("id").alias("dst"), "landmark"), "dst")
-            .select(F.col("src").alias("id"), "landmark")
-            .distinct()
-        )
+        reached = frontier.select(F.col("id").alias("dst"), "landmark")
+        if fits_broadcast(spark, size_bytes, broadcast_bytes):
+            reached = F.broadcast(reached)
+        step = reverse.join(reached, "dst").select(F.col("src").alias("id"), "landmark").distinct()
         fresh = step.join(visited.select("id", "landmark"), ["id", "landmark"], "left_anti")
         frontier = cut_lineage(fresh.select("id", "landmark", F.lit(hops).alias("hops")))
         visited = cut_lineage(visited.unionByName(frontier))

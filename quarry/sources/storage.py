@@ -48,6 +48,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def bucketed_table(df: DataFrame, key: str, buckets: int, label: str) -> DataFrame:
+    """Write ``df`` below the shared folder as a table bucketed and sorted on ``key``.
+
+    Two tables bucketed on their join keys into the same number of buckets join
+    bucket by bucket, with no shuffle of either side; iterative jobs use this to keep
+    a large loop-invariant table in place across rounds.  The table is registered in
+    the session catalog under a fresh name, as Spark needs for bucketed reads.
+    """
+    spark = df.sparkSession
+    name = f"quarry_{label}_{uuid.uuid4().hex[:12]}"
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", scratch_path(spark, name)).saveAsTable(name)
+    return spark.table(name)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop FileSystem of ``path`` and the Path object itself (driver side)."""
     jvm = spark.sparkContext._jvm
