@@ -176,7 +176,7 @@ def one_way_neighbours(edges: DataFrame, origin: str | None = None, include_dead
     back = edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
     one_way = forward.join(back, ["a", "b"], "left_anti")
     if not include_dead_ends:
-        sources = edges.select(F.col("src").alias("b"))
+        sources = edges.select(F.col("src").alias("b")).distinct()
         one_way = one_way.join(sources, "b", "left_semi")
     return one_way.select("a", "b")
 

@@ -106,14 +106,15 @@ def _brute_pairs(points, radius):
     return out
 
 
-def test_radius_pairs_equal_brute_force(spark):
+@pytest.mark.parametrize("hot_cell_rows", [20_000, 3], ids=["plain", "salted"])
+def test_radius_pairs_equal_brute_force(spark, hot_cell_rows):
     rng = random.Random(11)
     points = [(f"p{i}", round(rng.uniform(-4, 4), 5), round(rng.uniform(-4, 4), 5)) for i in range(400)]
     # a crowded spot, coincident points, a pair exactly 0.75 apart and one just inside
     points += [(f"c{i}", 1.0 + rng.uniform(0, 0.01), 1.0 + rng.uniform(0, 0.01)) for i in range(40)]
     points += [("z1", -0.1, -0.1), ("z2", -0.1, -0.1), ("e1", 0.0, 0.0), ("e2", 0.75, 0.0), ("e3", 0.0, -0.7499)]
     df = spark.createDataFrame(points, "id string, x double, y double")
-    got = {tuple(r) for r in spatial.radius_pairs(df, 0.75).collect()}
+    got = {tuple(r) for r in spatial.radius_pairs(df, 0.75, hot_cell_rows).collect()}
     assert got == _brute_pairs(points, 0.75)
     assert ("e1", "e2") not in got and ("e1", "e3") in got and ("z1", "z2") in got
 
