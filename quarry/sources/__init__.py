@@ -3,6 +3,8 @@
 from quarry.sources.files import (
     LOSSLESS_CSV_READ,
     LOSSLESS_CSV_WRITE,
+    from_values,
+    parse_delimited,
     read_csv_drop_malformed,
     read_csv_inferred,
     read_csv_strings,
@@ -20,6 +22,8 @@ __all__ = [
     "LOSSLESS_CSV_READ",
     "LOSSLESS_CSV_WRITE",
     "cut_lineage",
+    "from_values",
+    "parse_delimited",
     "read_csv_drop_malformed",
     "read_csv_inferred",
     "read_csv_strings",

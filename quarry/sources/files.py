@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.parsing import csv_field_count, drop_header
+from quarry.functions.parsing import csv_field_count, drop_header, split_on
 
 # One CSV dialect for staging text losslessly: fields are quoted with '"' and a quote
 # inside a field is doubled; surrounding spaces are kept; a NULL is an unquoted empty
@@ -96,6 +96,32 @@ def read_csv_drop_malformed(
     return ok.select([F.col(f"r.`{f.name}`").alias(f.name) for f in schema.fields])
 
 
+def parse_delimited(
+    lines: DataFrame, fields: dict[int, tuple[str, str]], sep: str = ",", col: str = "value"
+) -> DataFrame:
+    """Split each line at every ``sep`` (no quote handling) and keep chosen positions.
+
+    ``fields`` maps a 0-based position to ``(name, type)``.  A missing position or a
+    value that does not convert gives NULL instead of failing the job; quoted CSV
+    belongs in the CSV readers.
+    """
+    parts = split_on(F.col(col), sep)
+    return lines.select(
+        [F.get(parts, pos).try_cast(dtype).alias(name) for pos, (name, dtype) in fields.items()]
+    )
+
+
+def from_values(spark: SparkSession, values: range | Sequence, schema: T.StructType | str | None = None) -> DataFrame:
+    """A range as ``spark.range`` (column ``id``, generated on the executors), or a small
+    list of rows or scalars as a DataFrame."""
+    if isinstance(values, range):
+        if values.step == 0:
+            raise ValueError("range step must not be zero")
+        return spark.range(values.start, values.stop, values.step)
+    rows = [v if isinstance(v, (tuple, list, dict)) else (v,) for v in values]
+    return spark.createDataFrame(rows, schema) if schema is not None else spark.createDataFrame(rows)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "error") -> str:
     """Persist ``df`` as Parquet at ``path``; by default fail if the path exists."""
     df.write.mode(mode).parquet(path)
