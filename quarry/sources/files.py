@@ -133,20 +133,23 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
 
 
 def write_csv_shards(df: DataFrame, path: str, n: int, order_by: str | None = None) -> list[str]:
-    """Replace ``path`` with exactly ``n`` CSV files in the lossless dialect, each with a header.
+    """Write exactly ``n`` CSV files in the lossless dialect, each with a header, to ``path``.
 
     With ``order_by`` the rows are range-partitioned on that column, so shard ``i`` holds
     earlier values than shard ``i + 1``; file modification times are then set in shard
-    order, which is the order a file stream replays them in.  Returns the file paths.
+    order, which is the order a file stream replays them in.  Earlier contents are
+    replaced only in a scratch folder this run created; any other existing folder is
+    left alone and the write fails.  Returns the file paths.
     """
-    from quarry.sources.storage import list_data_files, set_modification_times
+    from quarry.sources.storage import list_data_files, made_here, set_modification_times
 
     spark = df.sparkSession
     if order_by is None:
         shaped = df.repartition(n)
     else:
         shaped = df.repartitionByRange(n, F.col(order_by)).sortWithinPartitions(order_by)
-    shaped.write.mode("overwrite").options(**LOSSLESS_CSV_WRITE).csv(path)
+    mode = "overwrite" if made_here(path) else "error"
+    shaped.write.mode(mode).options(**LOSSLESS_CSV_WRITE).csv(path)
     files = list_data_files(spark, path, ".csv")
     if order_by is not None:
         set_modification_times(spark, files, start_ms=1_000_000_000_000)

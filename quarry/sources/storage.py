@@ -33,9 +33,21 @@ def shared_folder(spark: SparkSession) -> str:
     )
 
 
+# Paths this process handed out as scratch space: the only ones it may replace.
+_MADE_HERE: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path below the shared folder for one job's staged files."""
-    return f"{shared_folder(spark).rstrip('/')}/quarry/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_folder(spark).rstrip('/')}/quarry/{label}-{uuid.uuid4().hex[:12]}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def made_here(path: str) -> bool:
+    """True when ``path`` is, or lies below, a scratch path handed out by this process."""
+    path = path.rstrip("/")
+    return any(path == root or path.startswith(root + "/") for root in _MADE_HERE)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Results live in the shared folder rather than in driver memory, so they may grow with
 the data.  A restarted query resumes from its checkpoint: files already committed are
-not read again and a re-run batch overwrites its own output.
+not read again, and a batch run again after a failure writes the same rows again,
+which the keyed table reads as one row per key.  No sink deletes anything.
 """
 
 from __future__ import annotations
@@ -34,10 +35,10 @@ def drain(query: StreamingQuery) -> StreamingQuery:
 class UpdateTable:
     """A keyed result table fed by an update-mode stream, queryable under ``name``.
 
-    Each micro-batch's changed rows are written to their own folder
-    ``batch_id=<id>``; the table holds, per key, the row of the latest batch.  Writing
-    a batch replaces any earlier attempt of the same batch, so retries do not
-    duplicate it.  The name is registered once as a SQL view over the folder: Spark
+    Each micro-batch's changed rows are appended to their own folder
+    ``batch_id=<id>``; the table holds, per key, the row of the latest batch.  A batch
+    retried after a failure appends the same rows again, and the table still shows
+    one row per key, so retries neither duplicate nor delete anything.  The name is registered once as a SQL view over the folder: Spark
     resolves such a view again at every use, so each query sees the batches
     committed so far without re-registering anything per batch.
     """
@@ -62,7 +63,7 @@ class UpdateTable:
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.folder}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("append").parquet(f"{self.folder}/{BATCH_COLUMN}={batch_id}")
 
     def read(self) -> DataFrame:
         """The current table: latest row per key over the batches written so far."""

@@ -92,3 +92,19 @@ def test_read_lines_unions_files(spark, tmp_path):
     (tmp_path / "b.txt").write_text("w\n")
     got = files.read_lines(spark, [str(tmp_path / "a.txt"), str(tmp_path / "b.txt")])
     assert sorted(r[0] for r in got.collect()) == ["w", "x y", "z"]
+
+
+def test_shards_replace_only_scratch_folders(spark, tmp_path):
+    from quarry.sources.storage import scratch_path
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, s string")
+    mine = tmp_path / "mine"
+    mine.mkdir()
+    (mine / "keep.txt").write_text("not the library's")
+    with pytest.raises(Exception):
+        files.write_csv_shards(df, str(mine), 2)
+    assert (mine / "keep.txt").read_text() == "not the library's"
+    scratch = scratch_path(spark, "shards")
+    files.write_csv_shards(df, scratch, 2)
+    again = files.write_csv_shards(df.limit(1), scratch, 1)
+    assert len(again) == 1
