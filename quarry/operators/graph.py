@@ -70,6 +70,16 @@ def in_degrees(edges: DataFrame) -> DataFrame:
     ).orderBy(F.desc("n_links"), F.asc("dst"))
 
 
+def _rank_round(shares: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Contributions rank(src) * share along each edge, as ``(dst, c)``."""
+    return shares.join(ranks, "src").select("dst", (F.col("rank") * F.col("share")).alias("c"))
+
+
+def _sum_contributions(contributions: DataFrame) -> DataFrame:
+    """New ranks keyed by the vertex they flow out of next round; partial sums per partition."""
+    return contributions.groupBy(F.col("dst").alias("src")).agg(F.sum("c").alias("rank"))
+
+
 def pagerank(
     edges: DataFrame,
     iterations: int = 10,
@@ -83,16 +93,23 @@ def pagerank(
     rank from then on, and one without out-edges passes nothing on, so ranks may sum to
     less than one.  Returns ``(id, rank)`` ordered by rank descending, then id.
 
-    The edge table never moves between rounds.  When the rank table is within the
-    broadcast limit (measured, default: the session threshold) it is broadcast to the
-    edges; otherwise edges and ranks are bucketed tables on the same key, joined
-    bucket by bucket.  Either way each round shuffles only the per-partition partial
-    sums of the contributions, and writes its ranks to the shared folder, so plans do
-    not grow with the round count.
+    The edge table never moves between rounds, and each round shuffles only the
+    per-partition partial sums of the contributions:
+
+    - when the rank table fits the broadcast limit (measured, default: the session
+      threshold) it is broadcast to the edges, which are spread over partitions by
+      ``(src, dst)`` so that no source's edges crowd one task;
+    - otherwise edges and ranks are tables bucketed on ``src`` and joined bucket by
+      bucket.  Sources with more edges than an average bucket (so at most one per
+      bucket) are taken out of the buckets: their edges are spread evenly and their
+      few ranks are broadcast to them.
+
+    Each round's ranks are written to the shared folder, so plans do not grow with the
+    round count and a lost executor costs at most one round.
     """
     spark = edges.sparkSession
     distinct_edges = edges.select("src", "dst").distinct()
-    out_degree = distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    out_degree = cut_lineage(distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
     shares = distinct_edges.join(out_degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("share"))
     if initial is None:
         vertices = shares.select(F.col("src").alias("id")).union(shares.select(F.col("dst").alias("id"))).distinct()
@@ -107,23 +124,22 @@ def pagerank(
     # Inside the loop ranks are keyed by the vertex they flow out of.
     ranks = ranks.select(F.col("id").alias("src"), "rank")
     if fits_broadcast(spark, size, broadcast_bytes):
-        shares = cut_lineage(shares)
-        persist = cut_lineage
-        rank_side = F.broadcast
+        shares = cut_lineage(shares.repartition("src", "dst"))
+        ranks = cut_lineage(ranks)
+        for _ in range(iterations):
+            ranks = cut_lineage(_sum_contributions(_rank_round(shares, F.broadcast(ranks))))
     else:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        shares = bucketed_table(shares, "src", buckets, "pagerank_shares")
-
-        def persist(df: DataFrame) -> DataFrame:
-            return bucketed_table(df, "src", buckets, "pagerank_ranks")
-
-        def rank_side(df: DataFrame) -> DataFrame:
-            return df
-
-    ranks = persist(ranks)
-    for _ in range(iterations):
-        contributions = shares.join(rank_side(ranks), "src").select("dst", (F.col("rank") * F.col("share")).alias("c"))
-        ranks = persist(contributions.groupBy(F.col("dst").alias("src")).agg(F.sum("c").alias("rank")))
+        n_edges = out_degree.agg(F.sum("deg")).first()[0] or 0
+        # At most `buckets` sources can each hold more than 1/buckets of all edges.
+        hot = cut_lineage(out_degree.where(F.col("deg") > n_edges / buckets).select("src"))
+        hot_shares = cut_lineage(shares.join(F.broadcast(hot), "src", "left_semi").repartition("src", "dst"))
+        cold_shares = bucketed_table(shares.join(F.broadcast(hot), "src", "left_anti"), "src", buckets, "pagerank_shares")
+        ranks = bucketed_table(ranks, "src", buckets, "pagerank_ranks")
+        for _ in range(iterations):
+            hot_ranks = F.broadcast(ranks.join(F.broadcast(hot), "src", "left_semi"))
+            contributions = _rank_round(cold_shares, ranks).unionByName(_rank_round(hot_shares, hot_ranks))
+            ranks = bucketed_table(_sum_contributions(contributions), "src", buckets, "pagerank_ranks")
     return ranks.select(F.col("src").alias("id"), "rank").orderBy(F.desc("rank"), F.asc("id"))
 
 

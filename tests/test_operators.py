@@ -43,6 +43,20 @@ def test_pagerank_matches_python(spark, broadcast_bytes, iterations):
     assert sum(got.values()) <= 1 + 1e-12
 
 
+@pytest.mark.parametrize("broadcast_bytes", [None, 0], ids=["broadcast", "bucketed"])
+def test_pagerank_with_a_crowded_source(spark, broadcast_bytes):
+    # one source holds most edges, the rest are spread thin: both bucketed paths run
+    rng = random.Random(5)
+    names = [f"n{i}" for i in range(40)]
+    edges = [(rng.choice(names), rng.choice(names)) for _ in range(200)] + [("hub", n) for n in names]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r["id"]: r["rank"] for r in graph.pagerank(df, 6, broadcast_bytes=broadcast_bytes).collect()}
+    want = _python_pagerank(edges, 6)
+    assert set(got) == set(want)
+    for v, r in want.items():
+        assert math.isclose(got[v], r, rel_tol=1e-12, abs_tol=1e-15)
+
+
 def test_pagerank_of_no_edges(spark):
     edges = spark.createDataFrame([], "src string, dst string")
     assert graph.pagerank(edges).count() == 0
