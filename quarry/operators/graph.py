@@ -9,6 +9,8 @@ reach the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -204,10 +206,12 @@ def hops_to_landmarks(
 
     Breadth-first search backwards from the landmarks: each round follows edges into
     the current frontier, keeps vertices not reached before, and writes the new
-    frontier and the visited set to the shared folder.  It stops when no frontier is
-    left.  The frontier is measured each round (that pass also tells whether it is
-    empty) and broadcast to the edges only when it fits the broadcast limit; a larger
-    frontier is joined by shuffling.  Unreachable vertices have no row.
+    frontier to the shared folder.  The visited set is the union of the written
+    frontiers, so each vertex is written once however many rounds there are.  It
+    stops when no frontier is left.  The frontier is measured each round (that pass
+    also tells whether it is empty) and broadcast to the edges only when it fits the
+    broadcast limit; a larger frontier is joined by shuffling.  Unreachable vertices
+    have no row.
     """
     spark = edges.sparkSession
     ids = vertices.select("id").distinct()
@@ -216,7 +220,7 @@ def hops_to_landmarks(
     frontier = cut_lineage(
         ids.join(seeds, ids["id"] == seeds["landmark"]).select("id", "landmark", F.lit(0).alias("hops"))
     )
-    visited = frontier
+    frontiers = [frontier]
     hops = 0
     while True:
         size, size_bytes = keyed_size(frontier, "id")
@@ -227,10 +231,12 @@ def hops_to_landmarks(
         if fits_broadcast(spark, size_bytes, broadcast_bytes):
             reached = F.broadcast(reached)
         step = reverse.join(reached, "dst").select(F.col("src").alias("id"), "landmark").distinct()
-        fresh = step.join(visited.select("id", "landmark"), ["id", "landmark"], "left_anti")
+        visited = reduce(DataFrame.unionByName, frontiers).select("id", "landmark")
+        fresh = step.join(visited, ["id", "landmark"], "left_anti")
         frontier = cut_lineage(fresh.select("id", "landmark", F.lit(hops).alias("hops")))
-        visited = cut_lineage(visited.unionByName(frontier))
-    return visited.join(ids, "id", "left_semi").select("id", "landmark", F.col("hops").cast("int"))
+        frontiers.append(frontier)
+    reached = reduce(DataFrame.unionByName, frontiers)
+    return reached.join(ids, "id", "left_semi").select("id", "landmark", F.col("hops").cast("int"))
 
 
 def far_vertices(distances: DataFrame, more_than: int = 3) -> DataFrame:
