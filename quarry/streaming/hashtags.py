@@ -53,11 +53,14 @@ def stage(spark: SparkSession, data_dir: str, replay: Replay, n_shards: int = 60
     stage_tweet_shards(read_tweets(spark, data_dir), replay.shards, n_shards)
 
 
-def start_tag_totals(spark: SparkSession, replay: Replay, name: str = "hashtag_stream_totals", every: str | None = None):
+def start_tag_totals(
+    spark: SparkSession, replay: Replay, name: str = "hashtag_stream_totals", every: str | None = None,
+    state_partitions: int | None = None,
+):
     """Start the running per-tag totals; returns ``(query, table)``."""
     rows = hashtag_rows_of(tweet_stream(spark, replay.shards))
     table = UpdateTable(spark, replay.output, name, ["hashtag"], TOTALS_SCHEMA)
-    return table.start(text.tag_totals(rows), replay.checkpoint, every), table
+    return table.start(text.tag_totals(rows), replay.checkpoint, every, state_partitions), table
 
 
 def hashtag_stream_totals(spark: SparkSession, data_dir: str, replay: Replay | None = None) -> DataFrame:
@@ -72,12 +75,13 @@ def hashtag_stream_totals(spark: SparkSession, data_dir: str, replay: Replay | N
 def start_window_counts(
     spark: SparkSession, replay: Replay, name: str = "trending_hashtags_stream",
     size: str = "60 minutes", slide: str = "30 minutes", every: str | None = None,
+    state_partitions: int | None = None,
 ):
     """Start sliding-window tag counts that keep all window state; returns ``(query, table)``."""
     rows = hashtag_rows_of(tweet_stream(spark, replay.shards))
     counts = text.windowed_tag_counts(rows, "posted_at", "hashtag", size, slide)
     table = UpdateTable(spark, replay.output, name, ["window_start", "window_end", "hashtag"], WINDOW_SCHEMA)
-    return table.start(counts, replay.checkpoint, every), table
+    return table.start(counts, replay.checkpoint, every, state_partitions), table
 
 
 def trending_hashtags_stream(

@@ -12,13 +12,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BATCH_COLUMN = "batch_id"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def _trigger(writer, every: str | None):
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def start_query(
+    spark: SparkSession, writer: DataStreamWriter, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start ``writer`` every ``every`` (e.g. '20 seconds'), or over all available input.
+
+    A stream's stateful operators keep the number of state partitions they first start
+    with (Spark records it in the checkpoint), and every trigger opens every state
+    partition, however little data the trigger holds.  ``state_partitions`` sets that
+    number for this query alone; by default it is one per core of the cluster
+    (``defaultParallelism``), rather than the batch shuffle setting.  The session
+    setting is restored once the query has started: the query keeps its own copy.
+    """
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
 def drain(query: StreamingQuery) -> StreamingQuery:
@@ -69,18 +88,21 @@ class UpdateTable:
         """The current table: latest row per key over the batches written so far."""
         return self.spark.table(self.name)
 
-    def start(self, stream: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, checkpoint: str, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         writer = stream.writeStream.outputMode("update").foreachBatch(self.write_batch)
         writer = writer.option("checkpointLocation", checkpoint).queryName(f"{self.name}_feed")
-        return _trigger(writer, every).start()
+        return start_query(self.spark, writer, every, state_partitions)
 
 
 def stream_to_files(
-    stream: DataFrame, path: str, checkpoint: str, name: str | None = None, every: str | None = None
+    stream: DataFrame, path: str, checkpoint: str, name: str | None = None, every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append-mode Parquet sink with exactly-once commits; ``path`` is readable while it runs."""
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", path)
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, every).start()
+    return start_query(stream.sparkSession, writer, every, state_partitions)
