@@ -6,6 +6,7 @@ from quarry.plans import survey as sv
 from quarry.plans import tweets as tw
 from quarry.streaming import hashtags as hs
 from quarry.streaming import scoring as sc
+from quarry.sources.files import read_csv_shards
 from quarry.streaming.sinks import drain
 from tests.oracle import spark_rows
 
@@ -32,6 +33,10 @@ def test_stream_totals_resume_after_stop(spark, sf0001, tmp_path):
         os.link(f"{staged}/{name}", f"{replay.shards}/{name}")
     query, table = hs.start_tag_totals(spark, replay, "resume_totals")
     drain(query)
+    # the named table already answers queries with the totals of the first five files
+    seen = read_csv_shards(spark, replay.shards, tw.TWEET_SCHEMA).where(F.col("hashtags").isNotNull())
+    pieces = seen.select(F.size(F.split("hashtags", ",", -1)).alias("k")).agg(F.sum("k")).first()[0]
+    assert spark.sql("SELECT sum(n) FROM resume_totals").first()[0] == pieces
     for name in csvs[5:]:
         os.link(f"{staged}/{name}", f"{replay.shards}/{name}")
     query, table = hs.start_tag_totals(spark, replay, "resume_totals")
@@ -46,6 +51,25 @@ def test_trending_stream_equals_batch(spark, sf0001):
     assert _sorted(got) == _sorted(want)
 
 
+def test_window_stream_resumes_after_stop(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    replay = hs.Replay(f"{root}/shards", f"{root}/ckpt", f"{root}/out")
+    staged = f"{root}/all"
+    tw.stage_tweet_shards(tw.read_tweets(spark, sf0001), staged, 10)
+    csvs = sorted(f for f in os.listdir(staged) if f.endswith(".csv"))
+    os.makedirs(replay.shards)
+    for name in csvs[:4]:
+        os.link(f"{staged}/{name}", f"{replay.shards}/{name}")
+    query, table = hs.start_window_counts(spark, replay, "resume_windows")
+    drain(query)
+    for name in csvs[4:]:
+        os.link(f"{staged}/{name}", f"{replay.shards}/{name}")
+    query, table = hs.start_window_counts(spark, replay, "resume_windows")
+    drain(query)
+    got = table.read().where(F.col("n") > 2)
+    assert _sorted(got) == _sorted(tw.trending_hashtags(spark, sf0001, more_than=2))
+
+
 def test_watermarked_windows_are_a_subset(spark, sf0001):
     got = hs.trending_hashtags_watermarked(spark, sf0001, more_than=0)
     complete = {(r[0], r[2]): r[3] for r in spark_rows(tw.trending_hashtags(spark, sf0001, more_than=0))}
