@@ -82,7 +82,7 @@ def allstar_players_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.orderBy(F.desc("n_players"), F.asc("team_name"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (run by DuckDB in tests)
 
 PLAYER_HEIGHTS_SQL = """
 SELECT player_id, birth_country, birth_state, CAST(height AS BIGINT) AS height FROM players

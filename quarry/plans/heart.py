@@ -72,7 +72,7 @@ def heart_test_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return _auc_row(spark, _scored(spark, data_dir, "test"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (run by DuckDB in tests)
 
 HEART_AGE_BUCKETS_SQL = """
 SELECT record_id, age,

@@ -55,7 +55,7 @@ def link_in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.in_degrees(link_edges(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (run by DuckDB in tests)
 
 LINK_EDGES_SQL = r"""
 SELECT split_part(value, ' ', 1) AS src,

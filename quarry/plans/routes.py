@@ -151,7 +151,7 @@ def route_pagerank(spark: SparkSession, data_dir: str, iterations: int = 10) ->
     return graph.pagerank(route_edges(spark, data_dir), iterations)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (run by DuckDB in tests)
 
 PARSE_AIRPORTS_SQL = r"""
 WITH f AS (

@@ -1,4 +1,4 @@
-"""Builders for reference SQL that repeats a step a fixed number of times."""
+"""Builders for checking SQL that repeats a step a fixed number of times."""
 
 from __future__ import annotations
 

@@ -14,7 +14,7 @@ FEATURES = ["gender", "age_new", "NBFI", "EBFI", "OBFI", "ABFI", "CBFI"]
 LABEL = "nar_sum"
 SEED = 200
 WEIGHTS = (0.7, 0.3)
-# Age buckets of the reference pipeline: computed, but not a model feature.
+# Age buckets the survey pipeline computes; they are not a model feature.
 AGE_CUTS = [20, 30, 40, 50, 60]
 
 
@@ -82,7 +82,7 @@ def survey_test_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.rmse(survey_test_predictions(spark, data_dir), LABEL)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (run by DuckDB in tests)
 
 SURVEY_PREPARED_SQL = """
 SELECT response_id, gender, CAST(age_new AS INTEGER) AS age_new, NBFI, EBFI, OBFI, ABFI, CBFI,

@@ -175,7 +175,7 @@ def tweet_shard_staging(spark: SparkSession, data_dir: str, folder: str | None =
     return read_csv_shards(spark, path, TWEET_SCHEMA)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (run by DuckDB in tests)
 
 _RSTRIP_CHARS = " || ".join(f"chr({ord(c)})" for c in UNICODE_WHITESPACE)
 

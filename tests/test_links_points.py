@@ -23,7 +23,7 @@ EXACT = [
 
 
 @pytest.mark.parametrize("job,sql,ordered,digits", EXACT, ids=[j.__name__ for j, *_ in EXACT])
-def test_matches_reference_sql(spark, sf001, job, sql, ordered, digits):
+def test_matches_checking_sql(spark, sf001, job, sql, ordered, digits):
     assert_same_rows(job(spark, sf001), sf001, sql, digits=digits, ordered=ordered)
 
 

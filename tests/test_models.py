@@ -15,7 +15,7 @@ EXACT = [
 
 
 @pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_checking_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql, digits=12)
 
 

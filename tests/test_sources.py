@@ -12,7 +12,7 @@ from quarry.sources.storage import list_data_files
 
 
 def test_prime_count_in_a_range(spark):
-    # the reference counts the primes in [100, 10000)
+    # the classic exercise: the primes in [100, 10000)
     numbers = files.from_values(spark, range(100, 10000))
     assert relational.count_where(relational.filter_primes(numbers, "id")).first()["n"] == 1204
 

@@ -21,7 +21,7 @@ EXACT = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", EXACT, ids=[j.__name__ for j, _, _ in EXACT])
-def test_matches_reference_sql(spark, sf001, job, sql, ordered):
+def test_matches_checking_sql(spark, sf001, job, sql, ordered):
     assert_same_rows(job(spark, sf001), sf001, sql, ordered=ordered)
 
 
