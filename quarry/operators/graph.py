@@ -110,28 +110,35 @@ def pagerank(
     round count and a lost executor costs at most one round.
     """
     spark = edges.sparkSession
-    distinct_edges = edges.select("src", "dst").distinct()
-    out_degree = cut_lineage(distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
-    shares = distinct_edges.join(out_degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("share"))
+    # Deduplicated once; the deduplication spreads the edges over partitions by (src, dst).
+    distinct_edges = cut_lineage(edges.select("src", "dst").distinct())
+    out_degree = distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     if initial is None:
-        vertices = shares.select(F.col("src").alias("id")).union(shares.select(F.col("dst").alias("id"))).distinct()
-        vertices = cut_lineage(vertices)
+        ends = distinct_edges.select(F.col("src").alias("id")).union(distinct_edges.select(F.col("dst").alias("id")))
+        vertices = cut_lineage(ends.distinct())
         n_vertices, size = keyed_size(vertices, "id")
         if n_vertices == 0:
             return spark.createDataFrame([], "id string, rank double")
         ranks = vertices.select("id", F.lit(1.0 / n_vertices).alias("rank"))
     else:
-        ranks = initial.select("id", F.col("rank").cast("double").alias("rank"))
+        ranks = cut_lineage(initial.select("id", F.col("rank").cast("double").alias("rank")))
         _n, size = keyed_size(ranks, "id")
     # Inside the loop ranks are keyed by the vertex they flow out of.
     ranks = ranks.select(F.col("id").alias("src"), "rank")
+
+    def shares_of(degrees: DataFrame) -> DataFrame:
+        return distinct_edges.join(degrees, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("share"))
+
     if fits_broadcast(spark, size, broadcast_bytes):
-        shares = cut_lineage(shares.repartition("src", "dst"))
-        ranks = cut_lineage(ranks)
+        # The degree table has at most one row per vertex, within the limit just measured;
+        # broadcasting it leaves the edges where the deduplication put them.
+        shares = cut_lineage(shares_of(F.broadcast(out_degree)))
         for _ in range(iterations):
             ranks = cut_lineage(_sum_contributions(_rank_round(shares, F.broadcast(ranks))))
     else:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        out_degree = cut_lineage(out_degree)
+        shares = shares_of(out_degree)
         n_edges = out_degree.agg(F.sum("deg")).first()[0] or 0
         # At most `buckets` sources can each hold more than 1/buckets of all edges.
         hot = cut_lineage(out_degree.where(F.col("deg") > n_edges / buckets).select("src"))
