@@ -75,12 +75,18 @@ def hashtag_stream_totals(spark: SparkSession, data_dir: str, replay: Replay | N
 def start_window_counts(
     spark: SparkSession, replay: Replay, name: str = "trending_hashtags_stream",
     size: str = "60 minutes", slide: str = "30 minutes", every: str | None = None,
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, more_than: int = 100,
 ):
-    """Start sliding-window tag counts that keep all window state; returns ``(query, table)``."""
+    """Start sliding-window tag counts that keep all window state; returns ``(query, table)``.
+
+    Every window's count is kept, since a window below ``more_than`` now may pass it
+    with later files; the named table shows the windows above ``more_than``.
+    """
     rows = hashtag_rows_of(tweet_stream(spark, replay.shards))
     counts = text.windowed_tag_counts(rows, "posted_at", "hashtag", size, slide)
-    table = UpdateTable(spark, replay.output, name, ["window_start", "window_end", "hashtag"], WINDOW_SCHEMA)
+    table = UpdateTable(
+        spark, replay.output, name, ["window_start", "window_end", "hashtag"], WINDOW_SCHEMA, where=f"n > {int(more_than)}"
+    )
     return table.start(counts, replay.checkpoint, every, state_partitions), table
 
 
@@ -90,9 +96,9 @@ def trending_hashtags_stream(
     """Window counts over the replay, no row dropped for lateness; above ``more_than`` at the end."""
     replay = replay or Replay.fresh(spark, "trending_hashtags_stream")
     stage(spark, data_dir, replay)
-    query, table = start_window_counts(spark, replay)
+    query, table = start_window_counts(spark, replay, more_than=more_than)
     drain(query)
-    return table.read().where(F.col("n") > more_than)
+    return table.read()
 
 
 def watermarked_window_counts(

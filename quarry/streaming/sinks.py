@@ -57,12 +57,18 @@ class UpdateTable:
     Each micro-batch's changed rows are appended to their own folder
     ``batch_id=<id>``; the table holds, per key, the row of the latest batch.  A batch
     retried after a failure appends the same rows again, and the table still shows
-    one row per key, so retries neither duplicate nor delete anything.  The name is registered once as a SQL view over the folder: Spark
-    resolves such a view again at every use, so each query sees the batches
-    committed so far without re-registering anything per batch.
+    one row per key, so retries neither duplicate nor delete anything.
+
+    The name is registered once as a SQL view over the folder: Spark resolves such a
+    view again at every use, so each query sees the batches committed so far without
+    re-registering anything per batch.  ``where`` (SQL over the value columns) limits
+    what the view shows, while every key's latest row stays in the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str], schema: T.StructType):
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, keys: Sequence[str], schema: T.StructType,
+        where: str | None = None,
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.name = name
@@ -74,12 +80,13 @@ class UpdateTable:
         keys_sql = ", ".join(f"`{k}`" for k in self.keys)
         latest = ", ".join(f"'{v}', `{v}`" for v in values)
         picked = ", ".join(f"latest.`{v}` AS `{v}`" for v in values)
-        spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS "
+        table = (
             f"SELECT {keys_sql}, {picked} FROM ("
             f"SELECT {keys_sql}, max_by(named_struct({latest}), {BATCH_COLUMN}) AS latest "
             f"FROM parquet.`{self.folder}` GROUP BY {keys_sql})"
         )
+        shown = f"SELECT * FROM ({table}) WHERE {where}" if where else table
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {shown}")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{self.folder}/{BATCH_COLUMN}={batch_id}")

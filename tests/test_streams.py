@@ -60,13 +60,13 @@ def test_window_stream_resumes_after_stop(spark, sf0001, tmp_path):
     os.makedirs(replay.shards)
     for name in csvs[:4]:
         os.link(f"{staged}/{name}", f"{replay.shards}/{name}")
-    query, table = hs.start_window_counts(spark, replay, "resume_windows")
+    query, table = hs.start_window_counts(spark, replay, "resume_windows", more_than=2)
     drain(query)
     for name in csvs[4:]:
         os.link(f"{staged}/{name}", f"{replay.shards}/{name}")
-    query, table = hs.start_window_counts(spark, replay, "resume_windows")
+    query, table = hs.start_window_counts(spark, replay, "resume_windows", more_than=2)
     drain(query)
-    got = table.read().where(F.col("n") > 2)
+    got = spark.table("resume_windows")
     assert _sorted(got) == _sorted(tw.trending_hashtags(spark, sf0001, more_than=2))
 
 
