@@ -129,11 +129,14 @@ def watermarked_window_counts(
 def trending_hashtags_watermarked(
     spark: SparkSession, data_dir: str, replay: Replay | None = None, more_than: int = 100
 ) -> DataFrame:
-    """Replay in arrival order with a 24-hour watermark; the closed windows emitted so far."""
+    """Replay in arrival order with a 24-hour watermark; the closed windows emitted so far.
+
+    Windows are emitted once the watermark passes their end, into the named table
+    ``trending_hashtags_watermarked``, which answers queries while the stream runs.
+    """
     replay = replay or Replay.fresh(spark, "trending_hashtags_watermarked")
     stage(spark, data_dir, replay)
     counts = watermarked_window_counts(tweet_stream(spark, replay.shards), more_than=more_than)
-    drain(stream_to_files(counts, replay.output, replay.checkpoint, "trending_hashtags_watermarked"))
-    result = spark.read.schema(WINDOW_SCHEMA).parquet(replay.output)
-    result.createOrReplaceTempView("trending_hashtags_watermarked")
-    return result
+    name = "trending_hashtags_watermarked"
+    drain(stream_to_files(counts, replay.output, replay.checkpoint, name))
+    return spark.table(name)

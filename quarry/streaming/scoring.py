@@ -28,13 +28,6 @@ TEST_ROW_SCHEMA = T.StructType(
         T.StructField("nar_sum", T.DoubleType()),
     ]
 )
-PREDICTION_SCHEMA = T.StructType(
-    [
-        T.StructField("response_id", T.LongType()),
-        T.StructField("nar_sum", T.DoubleType()),
-        T.StructField("prediction", T.DoubleType()),
-    ]
-)
 
 
 def score_stream(model: PipelineModel, stream: DataFrame) -> DataFrame:
@@ -45,17 +38,21 @@ def score_stream(model: PipelineModel, stream: DataFrame) -> DataFrame:
 def survey_stream_predictions(
     spark: SparkSession, data_dir: str, root: str | None = None, n_shards: int = 20
 ) -> DataFrame:
-    """Stage the test rows as shards, score them as a stream into a named table, drain, read."""
+    """Stage the test rows as shards and score them as a stream into a named table.
+
+    The table ``survey_stream_predictions`` answers queries while the stream runs; the
+    checkpoint and the sink's log of committed files make a restart skip files already
+    scored.  Returns the table after the stream has drained.
+    """
     root = root or scratch_path(spark, "survey_stream")
     model_path = survey.save_survey_model(spark, data_dir, f"{root}/model")
     test_rows = survey.test_rows(spark, data_dir).select([f.name for f in TEST_ROW_SCHEMA.fields])
     write_csv_shards(test_rows, f"{root}/shards", n_shards)
     stream = stream_csv(spark, f"{root}/shards", TEST_ROW_SCHEMA)
     scored = score_stream(PipelineModel.load(model_path), stream)
-    drain(stream_to_files(scored, f"{root}/predictions", f"{root}/checkpoint", "survey_stream_predictions"))
-    result = spark.read.schema(PREDICTION_SCHEMA).parquet(f"{root}/predictions")
-    result.createOrReplaceTempView("survey_stream_predictions")
-    return result
+    name = "survey_stream_predictions"
+    drain(stream_to_files(scored, f"{root}/predictions", f"{root}/checkpoint", name))
+    return spark.table(name)
 
 
 def survey_stream_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def drain(query: StreamingQuery) -> StreamingQuery:
 
 
 class UpdateTable:
-    """A keyed result table fed by an update-mode stream, queryable under ``name``.
+    """A keyed result table fed by an update-mode stream, queryable under ``name`` while it runs.
 
     Each micro-batch's changed rows are appended to their own folder
     ``batch_id=<id>``; the table holds, per key, the row of the latest batch.  A batch
@@ -98,6 +98,7 @@ class UpdateTable:
     def start(
         self, stream: DataFrame, checkpoint: str, every: str | None = None, state_partitions: int | None = None
     ) -> StreamingQuery:
+        """Feed the table with the rows each update-mode batch changes."""
         writer = stream.writeStream.outputMode("update").foreachBatch(self.write_batch)
         writer = writer.option("checkpointLocation", checkpoint).queryName(f"{self.name}_feed")
         return start_query(self.spark, writer, every, state_partitions)
@@ -107,9 +108,20 @@ def stream_to_files(
     stream: DataFrame, path: str, checkpoint: str, name: str | None = None, every: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append-mode Parquet sink with exactly-once commits; ``path`` is readable while it runs."""
+    """Append-mode Parquet sink with exactly-once commits, queryable under ``name``.
+
+    Spark's file sink keeps a log of committed files next to the data, and readers of
+    the folder see only those files, so a restart never shows a batch twice.  With a
+    ``name``, the folder is registered as a SQL view before the stream starts (an empty
+    file with the schema stands in until the first batch commits) and answers queries
+    while the stream runs.
+    """
+    if name:
+        spark = stream.sparkSession
+        spark.createDataFrame([], stream.schema).write.mode("ignore").parquet(path)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", path)
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
-        writer = writer.queryName(name)
+        writer = writer.queryName(f"{name}_feed")
     return start_query(stream.sparkSession, writer, every, state_partitions)
