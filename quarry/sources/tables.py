@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.storage import hadoop_fs, path_exists
 
-_VERSION = re.compile(r"^v(\d{8})$")
+# A committed version of a keyed table: v<version>.b<bucket count>.
+_VERSION = re.compile(r"^v(\d{8})\.b(\d+)$")
 
 
 def quarantine(rows: DataFrame, path: str) -> DataFrame:
@@ -19,7 +21,8 @@ def quarantine(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _versions(spark, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, int]]:
+    """``(version, buckets)`` of the committed versions below ``root``, oldest first."""
     if not path_exists(spark, root):
         return []
     fs, jpath = hadoop_fs(spark, root)
@@ -27,41 +30,74 @@ def _versions(spark, root: str) -> list[int]:
     for status in fs.listStatus(jpath):
         match = _VERSION.match(status.getPath().getName())
         if status.isDirectory() and match and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(match.group(1)))
+            found.append((int(match.group(1)), int(match.group(2))))
     return sorted(found)
 
 
-def current_version_path(spark, root: str) -> str | None:
-    versions = _versions(spark, root)
-    return f"{root.rstrip('/')}/v{versions[-1]:08d}" if versions else None
+def _version_path(root: str, version: int, buckets: int) -> str:
+    return f"{root.rstrip('/')}/v{version:08d}.b{buckets}"
+
+
+def _attach(spark: SparkSession, path: str, key: str, buckets: int) -> DataFrame:
+    """The written version at ``path`` as a table bucketed on ``key``, so joins on the
+    key read it in place.  Registering it is metadata only."""
+    schema = spark.read.parquet(path).schema
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    name = f"quarry_state_{uuid.uuid4().hex[:12]}"
+    spark.sql(
+        f"CREATE TABLE `{name}` ({cols}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`) "
+        f"INTO {buckets} BUCKETS LOCATION '{path}'"
+    )
+    return spark.table(name)
+
+
+def _ranking(columns: Sequence[str], key: str, order: Sequence[str]) -> list[str]:
+    """Value columns in comparison order: ``order`` first, then the rest as they come."""
+    return list(order) + [c for c in columns if c != key and c not in order]
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per ``key``: greatest by ``order``, then by the remaining columns.
 
-    ``max_by`` over a struct aggregates partially on each partition, so copies of a key
+    ``max`` over the row as a struct aggregates partially on each partition, so copies of a key
     are reduced before the shuffle; the full ordering makes ties deterministic.
     """
-    others = [c for c in rows.columns if c != key and c not in order]
-    ranking = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])
-    payload = F.struct(*[F.col(c) for c in rows.columns if c != key])
-    best = rows.groupBy(key).agg(F.max_by(payload, ranking).alias("row"))
-    return best.select(key, *[F.col(f"row.`{c}`").alias(c) for c in rows.columns if c != key]).select(*rows.columns)
+    ranked = _ranking(rows.columns, key, order)
+    row = F.struct(*[F.col(c) for c in ranked])
+    best = rows.groupBy(key).agg(F.max(row).alias("row"))
+    return best.select(key, *[F.col(f"row.`{c}`").alias(c) for c in ranked]).select(*rows.columns)
 
 
-def merge_latest(updates: DataFrame, root: str, key: str, order: Sequence[str]) -> DataFrame:
+def merge_latest(
+    updates: DataFrame, root: str, key: str, order: Sequence[str], buckets: int | None = None
+) -> DataFrame:
     """Upsert ``updates`` into the versioned table at ``root``, keeping the latest copy per key.
 
-    Each merge writes a complete new version ``v00000001``, ``v00000002``, ... next to the
-    previous one and never modifies a written version, so a failed merge leaves the
-    table as it was and readers always see a committed version.  Merging the same rows
-    again, or in any batches, gives the same rows.
+    Each version is a table bucketed on ``key`` (``buckets`` of them, by default the
+    session's shuffle partitions, fixed by the first merge).  A merge reduces the
+    updates to one row per key, moves only those rows to the matching buckets, and
+    joins them bucket by bucket with the current version, which is read in place and
+    never shuffled; each key keeps the greater of its two rows under the same order.
+    The result is written as the next version ``v<n>.b<buckets>`` beside the previous
+    one, already in bucket order.  Written versions are never modified, so a failed
+    merge leaves the table as it was, and merging the same rows again, or in any
+    batches, gives the same rows.
     """
     spark = updates.sparkSession
-    current = current_version_path(spark, root)
-    combined = updates if current is None else spark.read.parquet(current).unionByName(updates)
-    merged = latest_per_key(combined, key, order)
-    next_version = (_versions(spark, root) or [0])[-1] + 1
-    target = f"{root.rstrip('/')}/v{next_version:08d}"
-    merged.write.mode("error").parquet(target)
-    return spark.read.parquet(target)
+    versions = _versions(spark, root)
+    fresh = latest_per_key(updates, key, order)
+    ranked = _ranking(updates.columns, key, order)
+    if versions:
+        version, n_buckets = versions[-1]
+        current = _attach(spark, _version_path(root, version, n_buckets), key, n_buckets)
+        mine = current.select(key, F.struct(*ranked).alias("mine"))
+        theirs = fresh.repartition(n_buckets, key).select(key, F.struct(*ranked).alias("theirs"))
+        winner = mine.join(theirs, key, "full_outer").select(key, F.greatest("mine", "theirs").alias("row"))
+        merged = winner.select(key, *[F.col(f"row.`{c}`").alias(c) for c in ranked]).select(*updates.columns)
+    else:
+        version, n_buckets = 0, buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        merged = fresh.repartition(n_buckets, key)
+    target = _version_path(root, version + 1, n_buckets)
+    name = f"quarry_state_{uuid.uuid4().hex[:12]}"
+    merged.write.mode("error").bucketBy(n_buckets, key).sortBy(key).option("path", target).saveAsTable(name)
+    return spark.table(name)
