@@ -108,3 +108,23 @@ def test_shards_replace_only_scratch_folders(spark, tmp_path):
     files.write_csv_shards(df, scratch, 2)
     again = files.write_csv_shards(df.limit(1), scratch, 1)
     assert len(again) == 1
+
+
+def test_merge_latest_ties_nulls_and_new_keys(spark, tmp_path):
+    from quarry.sources.tables import merge_latest
+
+    schema = "k long, t long, likes long, x string"
+    root = str(tmp_path / "state")
+    first = spark.createDataFrame([(1, 1, 5, "a"), (1, 2, 1, "b"), (2, 1, None, None), (3, 9, 9, "q")], schema)
+    merge_latest(first, root, "k", ["t", "likes"], buckets=4)
+    # k=1 ties on (t, likes) and goes to the greater x; for k=2 a NULL likes is the lowest
+    second = spark.createDataFrame([(1, 2, 1, "c"), (2, 1, 0, "z"), (4, 1, 1, None), (3, 1, 1, "old")], schema)
+    got = merge_latest(second, root, "k", ["t", "likes"])
+    want = [(1, 2, 1, "c"), (2, 1, 0, "z"), (3, 9, 9, "q"), (4, 1, 1, None)]
+    assert sorted(tuple(r) for r in got.collect()) == want
+    again = merge_latest(second, root, "k", ["t", "likes"])
+    assert sorted(tuple(r) for r in again.collect()) == want
+    versions = sorted(p.name for p in (tmp_path / "state").iterdir())
+    assert versions == ["v00000001.b4", "v00000002.b4", "v00000003.b4"]
+    for v in versions:
+        assert len(list((tmp_path / "state" / v).glob("*.parquet"))) <= 4
