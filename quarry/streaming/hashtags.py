@@ -55,11 +55,11 @@ def stage(spark: SparkSession, data_dir: str, replay: Replay, n_shards: int = 60
 
 def start_tag_totals(
     spark: SparkSession, replay: Replay, name: str = "hashtag_stream_totals", every: str | None = None,
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, fold_every: int = 50,
 ):
     """Start the running per-tag totals; returns ``(query, table)``."""
     rows = hashtag_rows_of(tweet_stream(spark, replay.shards))
-    table = UpdateTable(spark, replay.output, name, ["hashtag"], TOTALS_SCHEMA)
+    table = UpdateTable(spark, replay.output, name, ["hashtag"], TOTALS_SCHEMA, fold_every=fold_every)
     return table.start(text.tag_totals(rows), replay.checkpoint, every, state_partitions), table
 
 

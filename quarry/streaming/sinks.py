@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quarry.sources.storage import hadoop_fs
+
 BATCH_COLUMN = "batch_id"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -55,41 +57,72 @@ class UpdateTable:
     """A keyed result table fed by an update-mode stream, queryable under ``name`` while it runs.
 
     Each micro-batch's changed rows are appended to their own folder
-    ``batch_id=<id>``; the table holds, per key, the row of the latest batch.  A batch
-    retried after a failure appends the same rows again, and the table still shows
-    one row per key, so retries neither duplicate nor delete anything.
-
-    The name is registered once as a SQL view over the folder: Spark resolves such a
-    view again at every use, so each query sees the batches committed so far without
-    re-registering anything per batch.  ``where`` (SQL over the value columns) limits
-    what the view shows, while every key's latest row stays in the folder.
+    ``changes/batch_id=<id>``; the table holds, per key, the row of the latest batch.
+    A batch retried after a failure appends the same rows again, and the table still
+    shows one row per key, so retries neither duplicate nor delete anything.
+
+    Every ``fold_every`` batches the whole table is written once as a base
+    ``bases/batch_id=<id>``.  The table is then the newest base plus the changes after
+    it, and the older folders are never read again (partition pruning skips them), so
+    reading stays proportional to the table, not to the length of the stream.
+
+    The name is registered as a SQL view, which Spark resolves again at every use, so
+    each query sees the batches committed so far.  ``where`` (SQL over the value
+    columns) limits what the view shows, while every key's latest row is kept.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, name: str, keys: Sequence[str], schema: T.StructType,
-        where: str | None = None,
+        where: str | None = None, fold_every: int = 50,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.name = name
         self.keys = list(keys)
         self.schema = schema
-        # An empty batch before the first one, so the view resolves from the start.
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.folder}/{BATCH_COLUMN}=-1")
-        values = [f.name for f in schema.fields if f.name not in self.keys]
+        self.where = where
+        self.fold_every = fold_every
+        # Empty placeholders before the first batch and base, so the view resolves from the start.
+        for part in ("changes", "bases"):
+            spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.folder}/{part}/{BATCH_COLUMN}=-1")
+        self._register(self._newest_base())
+
+    def _newest_base(self) -> int:
+        fs, jpath = hadoop_fs(self.spark, f"{self.folder}/bases")
+        newest = -1
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if name.startswith(f"{BATCH_COLUMN}=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                newest = max(newest, int(name.split("=", 1)[1]))
+        return newest
+
+    def _folded_sql(self, base: int) -> str:
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
         keys_sql = ", ".join(f"`{k}`" for k in self.keys)
         latest = ", ".join(f"'{v}', `{v}`" for v in values)
         picked = ", ".join(f"latest.`{v}` AS `{v}`" for v in values)
-        table = (
+        rows = (
+            f"SELECT * FROM parquet.`{self.folder}/bases` WHERE {BATCH_COLUMN} = {base} "
+            f"UNION ALL SELECT * FROM parquet.`{self.folder}/changes` WHERE {BATCH_COLUMN} > {base}"
+        )
+        return (
             f"SELECT {keys_sql}, {picked} FROM ("
             f"SELECT {keys_sql}, max_by(named_struct({latest}), {BATCH_COLUMN}) AS latest "
-            f"FROM parquet.`{self.folder}` GROUP BY {keys_sql})"
+            f"FROM ({rows}) GROUP BY {keys_sql})"
         )
-        shown = f"SELECT * FROM ({table}) WHERE {where}" if where else table
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {shown}")
+
+    def _register(self, base: int) -> None:
+        table = self._folded_sql(base)
+        shown = f"SELECT * FROM ({table}) WHERE {self.where}" if self.where else table
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{self.name}` AS {shown}")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{self.folder}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("append").parquet(f"{self.folder}/changes/{BATCH_COLUMN}={batch_id}")
+        if batch_id > 0 and batch_id % self.fold_every == 0:
+            folded = self.spark.sql(self._folded_sql(self._newest_base()))
+            # A retried batch finds its base written already; the base would be the same.
+            folded.write.mode("ignore").parquet(f"{self.folder}/bases/{BATCH_COLUMN}={batch_id}")
+            self._register(batch_id)
 
     def read(self) -> DataFrame:
         """The current table: latest row per key over the batches written so far."""

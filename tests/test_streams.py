@@ -31,7 +31,7 @@ def test_stream_totals_resume_after_stop(spark, sf0001, tmp_path):
     os.makedirs(replay.shards)
     for name in csvs[:5]:
         os.link(f"{staged}/{name}", f"{replay.shards}/{name}")
-    query, table = hs.start_tag_totals(spark, replay, "resume_totals")
+    query, table = hs.start_tag_totals(spark, replay, "resume_totals", fold_every=2)
     drain(query)
     # the named table already answers queries with the totals of the first five files
     seen = read_csv_shards(spark, replay.shards, tw.TWEET_SCHEMA).where(F.col("hashtags").isNotNull())
@@ -39,9 +39,12 @@ def test_stream_totals_resume_after_stop(spark, sf0001, tmp_path):
     assert spark.sql("SELECT sum(n) FROM resume_totals").first()[0] == pieces
     for name in csvs[5:]:
         os.link(f"{staged}/{name}", f"{replay.shards}/{name}")
-    query, table = hs.start_tag_totals(spark, replay, "resume_totals")
+    query, table = hs.start_tag_totals(spark, replay, "resume_totals", fold_every=2)
     drain(query)
     assert _sorted(table.read()) == _sorted(tw.hashtag_totals(spark, sf0001))
+    # bases were folded along the way; the table reads the newest one and what follows
+    bases = [int(d.split("=")[1]) for d in os.listdir(f"{replay.output}/bases") if d.startswith("batch_id=")]
+    assert max(bases) == 10
 
 
 def test_trending_stream_equals_batch(spark, sf0001):
