@@ -9,6 +9,8 @@ from quarry.functions.parsing import DECIMAL_PATTERN, WHOLE_NUMBER_PATTERN, csv_
 from quarry.operators import graph, relational
 from quarry.plans.sqlgen import pagerank_sql
 from quarry.sources.files import read_table
+from quarry.sources.storage import scratch_path
+from quarry.sources.tables import quarantine
 
 HOME_COUNTRY = "Northmark"
 HUB = "HBX"
@@ -66,8 +68,16 @@ def split_airport_lines(lines: DataFrame, col: str = "value") -> tuple[DataFrame
     return airports, rejects
 
 
-def parse_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, deduplicated airports from valid lines."""
+def parse_airports(spark: SparkSession, data_dir: str, rejects_table: str | None = None) -> DataFrame:
+    """Typed, deduplicated airports from valid lines; malformed lines are written with
+    their reason to a quarantine table."""
+    airports, rejects = split_airport_lines(read_table(spark, data_dir, "airport_lines"))
+    quarantine(rejects, rejects_table or scratch_path(spark, "airport_rejects"))
+    return airports
+
+
+def valid_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, deduplicated airports from valid lines, for the route-graph jobs."""
     airports, _rejects = split_airport_lines(read_table(spark, data_dir, "airport_lines"))
     return airports
 
@@ -80,7 +90,7 @@ def route_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def home_graph(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> tuple[DataFrame, DataFrame]:
     """``(vertices, edges)`` of the routes between airports of ``country``."""
-    airports = parse_airports(spark, data_dir).select(F.col("code").alias("id"), "country")
+    airports = valid_airports(spark, data_dir).select(F.col("code").alias("id"), "country")
     return graph.induced_subgraph(airports, route_edges(spark, data_dir), F.col("country") == country)
 
 

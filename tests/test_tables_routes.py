@@ -45,3 +45,30 @@ def test_one_way_all_restricts_to_hub(spark, sf001):
 
     hub = rt.one_way_neighbours_all(spark, sf001).where(F.col("origin") == "HBX").select("neighbour")
     assert sorted(hub.collect()) == sorted(rt.hub_one_way_neighbours(spark, sf001).collect())
+
+
+def test_airport_rejects_are_set_aside(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quarry.plans.routes import split_airport_lines
+
+    # made-up airport lines: one valid, one short, one with a text altitude
+    good = '1,"Harbor ""Intl""",Harbor City,Northmark,HBX,NHBX,1.5,-2.25,30,-5,A,Zone/One,airport,Base'
+    short = '2,"Short",City,Northmark,\\N,NSHT,1,2,3'
+    bad = '3,"Bad",City,Northmark,BAD,NBAD,1,2,high,-5,A,Zone/One,airport,Base'
+    lines = spark.createDataFrame([(good,), (short,), (bad,), (good,)], "value string")
+    airports, rejects = split_airport_lines(lines)
+    got = airports.collect()
+    assert len(got) == 1 and got[0]["name"] == 'Harbor "Intl"' and got[0]["altitude"] == 30
+    reasons = {r["reason"] for r in rejects.collect()}
+    assert reasons == {"wrong field count", "altitude is not a whole number"}
+    target = str(tmp_path / "rejects")
+    rt.parse_airports(spark, _write_lines_table(tmp_path, lines), target)
+    assert spark.read.parquet(target).where(F.col("reason").isNotNull()).count() == 2
+
+
+def _write_lines_table(tmp_path, lines):
+    """A folder holding ``lines`` as the airport_lines table."""
+    folder = tmp_path / "tables"
+    lines.write.parquet(str(folder / "airport_lines.parquet"))
+    return str(folder)
