@@ -65,13 +65,25 @@ def bucketed_table(df: DataFrame, key: str, buckets: int, label: str) -> DataFra
 
     Two tables bucketed on their join keys into the same number of buckets join
     bucket by bucket, with no shuffle of either side; iterative jobs use this to keep
-    a large loop-invariant table in place across rounds.  The table is registered in
-    the session catalog under a fresh name, as Spark needs for bucketed reads.
+    a large loop-invariant table in place across rounds.
     """
     spark = df.sparkSession
     name = f"quarry_{label}_{uuid.uuid4().hex[:12]}"
     df.write.bucketBy(buckets, key).sortBy(key).option("path", scratch_path(spark, name)).saveAsTable(name)
-    return spark.table(name)
+    return resolve_and_release(spark, name)
+
+
+def resolve_and_release(spark: SparkSession, name: str) -> DataFrame:
+    """Read the catalog table ``name``, then drop its catalog entry.
+
+    Spark reads bucketing from the catalog, so a bucketed table is registered to be
+    resolved; the returned DataFrame keeps the resolved relation, bucketing included.
+    The table is external (it has a path), so dropping the entry removes metadata only
+    and leaves no entries behind in a shared metastore.
+    """
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    return table
 
 
 def hadoop_fs(spark: SparkSession, path: str):

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.storage import hadoop_fs, path_exists
+from quarry.sources.storage import hadoop_fs, path_exists, resolve_and_release
 
 # A committed version of a keyed table: v<version>.b<bucket count>.
 _VERSION = re.compile(r"^v(\d{8})\.b(\d+)$")
@@ -40,7 +40,7 @@ def _version_path(root: str, version: int, buckets: int) -> str:
 
 def _attach(spark: SparkSession, path: str, key: str, buckets: int) -> DataFrame:
     """The written version at ``path`` as a table bucketed on ``key``, so joins on the
-    key read it in place.  Registering it is metadata only."""
+    key read it in place.  The catalog entry only serves to resolve it."""
     schema = spark.read.parquet(path).schema
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     name = f"quarry_state_{uuid.uuid4().hex[:12]}"
@@ -48,7 +48,7 @@ def _attach(spark: SparkSession, path: str, key: str, buckets: int) -> DataFrame
         f"CREATE TABLE `{name}` ({cols}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`) "
         f"INTO {buckets} BUCKETS LOCATION '{path}'"
     )
-    return spark.table(name)
+    return resolve_and_release(spark, name)
 
 
 def _ranking(columns: Sequence[str], key: str, order: Sequence[str]) -> list[str]:
@@ -100,4 +100,4 @@ def merge_latest(
     target = _version_path(root, version + 1, n_buckets)
     name = f"quarry_state_{uuid.uuid4().hex[:12]}"
     merged.write.mode("error").bucketBy(n_buckets, key).sortBy(key).option("path", target).saveAsTable(name)
-    return spark.table(name)
+    return resolve_and_release(spark, name)
