@@ -95,17 +95,10 @@ def pair_counts(sets: DataFrame, key: str, items: str) -> DataFrame:
     """For each unordered pair of different items in one row's item set, count the rows.
 
     ``sets`` holds one row per ``key`` with an array ``items`` of distinct, sorted
-    values.  Pairs are generated inside each row with array functions (no join), and
-    counted with a partially aggregated group-by.
+    values.  Pairs are generated inside each row by two generators -- every item, then
+    every item after it -- so no join is needed and no array larger than the set itself
+    is built, however many items a row has.  Counting is a partially aggregated group-by.
     """
-    arr = F.col(items)
-    pairs = F.flatten(
-        F.transform(
-            arr,
-            lambda a, i: F.transform(F.slice(arr, i + 2, F.size(arr)), lambda b: F.struct(a.alias("a"), b.alias("b"))),
-        )
-    )
-    exploded = sets.where(F.size(arr) > 1).select(F.explode(pairs).alias("p"))
-    return exploded.groupBy(F.col("p.a").alias("tag_a"), F.col("p.b").alias("tag_b")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    firsts = sets.where(F.size(items) > 1).select(F.posexplode(items).alias("i", "tag_a"), F.col(items).alias("all"))
+    pairs = firsts.select("tag_a", F.explode(F.slice("all", F.col("i") + 2, F.size("all"))).alias("tag_b"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n"))
