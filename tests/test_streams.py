@@ -107,3 +107,34 @@ def test_stream_scoring_matches_batch(spark, sf001):
     rmse = sc.survey_stream_rmse(spark, sf001).first()
     assert rmse["n"] == n_test
     assert abs(rmse["rmse"] - sv.survey_test_rmse(spark, sf001).first()["rmse"]) < 1e-9
+
+
+def test_scoring_stream_restart_scores_each_row_once(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from quarry.sources.files import write_csv_shards
+    from quarry.streaming.sinks import stream_to_files
+    from quarry.streaming.sources import stream_csv
+
+    root = str(tmp_path)
+    model_path = sv.save_survey_model(spark, sf001, f"{root}/model")
+    rows = sv.test_rows(spark, sf001).select([f.name for f in sc.TEST_ROW_SCHEMA.fields])
+    files = write_csv_shards(rows, f"{root}/all", 6)
+    os.makedirs(f"{root}/shards")
+
+    def run():
+        stream = stream_csv(spark, f"{root}/shards", sc.TEST_ROW_SCHEMA, 1)
+        scored = sc.score_stream(PipelineModel.load(model_path), stream)
+        drain(stream_to_files(scored, f"{root}/out", f"{root}/ckpt", "restart_scores"))
+
+    for path in files[:3]:
+        os.link(path.replace("file:", ""), f"{root}/shards/{os.path.basename(path)}")
+    run()
+    partial = spark.table("restart_scores").count()
+    for path in files[3:]:
+        os.link(path.replace("file:", ""), f"{root}/shards/{os.path.basename(path)}")
+    run()
+    got = spark.table("restart_scores")
+    n_test = rows.count()
+    assert 0 < partial < n_test
+    assert got.count() == n_test == got.select("response_id").distinct().count()
