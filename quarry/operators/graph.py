@@ -217,8 +217,10 @@ def hops_to_landmarks(
     frontiers, so each vertex is written once however many rounds there are.  It
     stops when no frontier is left.  The frontier is measured each round (that pass
     also tells whether it is empty) and broadcast to the edges only when it fits the
-    broadcast limit; a larger frontier is joined by shuffling.  Unreachable vertices
-    have no row.
+    broadcast limit.  The first time a frontier is larger, the edges are written once
+    as a table bucketed on their target, and every large frontier is written bucketed
+    the same way, so those rounds join bucket by bucket instead of shuffling all
+    edges.  Unreachable vertices have no row.
     """
     spark = edges.sparkSession
     ids = vertices.select("id").distinct()
@@ -228,6 +230,8 @@ def hops_to_landmarks(
         ids.join(seeds, ids["id"] == seeds["landmark"]).select("id", "landmark", F.lit(0).alias("hops"))
     )
     frontiers = [frontier]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucketed_reverse = None
     hops = 0
     while True:
         size, size_bytes = keyed_size(frontier, "id")
@@ -236,8 +240,12 @@ def hops_to_landmarks(
         hops += 1
         reached = frontier.select(F.col("id").alias("dst"), "landmark")
         if fits_broadcast(spark, size_bytes, broadcast_bytes):
-            reached = F.broadcast(reached)
-        step = reverse.join(reached, "dst").select(F.col("src").alias("id"), "landmark").distinct()
+            followed = reverse.join(F.broadcast(reached), "dst")
+        else:
+            if bucketed_reverse is None:
+                bucketed_reverse = bucketed_table(reverse, "dst", buckets, "bfs_edges")
+            followed = bucketed_reverse.join(bucketed_table(reached, "dst", buckets, "bfs_frontier"), "dst")
+        step = followed.select(F.col("src").alias("id"), "landmark").distinct()
         visited = reduce(DataFrame.unionByName, frontiers).select("id", "landmark")
         fresh = step.join(visited, ["id", "landmark"], "left_anti")
         frontier = cut_lineage(fresh.select("id", "landmark", F.lit(hops).alias("hops")))
