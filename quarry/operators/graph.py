@@ -2,9 +2,10 @@
 
 Iterative algorithms (PageRank, breadth-first search) run a short driver loop whose
 every round is a join and an aggregation on the executors.  The state of each round is
-checkpointed to the shared folder, so plans do not grow with the round count and a
-lost executor costs one round, not the whole lineage.  Only loop-termination counts
-reach the driver.
+written to the shared folder (a reliable checkpoint, or a bucketed table when the next
+join should read it in place), so plans do not grow with the round count and a lost
+executor costs one round, not the whole lineage.  Only sizes and loop-termination
+counts reach the driver.
 """
 
 from __future__ import annotations
