@@ -46,7 +46,8 @@ def pages_without_inlinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages with a line of their own that no edge points to (self-links count as inbound)."""
     lines = read_link_lines(spark, data_dir)
     listed = graph.listed_pages(lines).distinct()
-    targets = graph.parse_adjacency(lines).select("dst")
+    # Targets are deduplicated before the anti join, so hub pages arrive once, not once per link.
+    targets = graph.parse_adjacency(lines).select("dst").distinct()
     return listed.join(targets, listed["page"] == targets["dst"], "left_anti")
 
 
