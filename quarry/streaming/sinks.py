@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quarry.sources.storage import hadoop_fs
+from quarry.sources.storage import hadoop_fs, path_exists
 
 BATCH_COLUMN = "batch_id"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -119,10 +119,12 @@ class UpdateTable:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{self.folder}/changes/{BATCH_COLUMN}={batch_id}")
         if batch_id > 0 and batch_id % self.fold_every == 0:
-            folded = self.spark.sql(self._folded_sql(self._newest_base()))
-            # A retried batch finds its base written already; the base would be the same.
-            folded.write.mode("ignore").parquet(f"{self.folder}/bases/{BATCH_COLUMN}={batch_id}")
-            self._register(batch_id)
+            base = f"{self.folder}/bases/{BATCH_COLUMN}={batch_id}"
+            # A retried batch skips a base that was committed; after an attempt that failed
+            # part-way it appends again, and repeated rows read as one row per key.
+            if not path_exists(self.spark, f"{base}/_SUCCESS"):
+                self.spark.sql(self._folded_sql(self._newest_base())).write.mode("append").parquet(base)
+            self._register(self._newest_base())
 
     def read(self) -> DataFrame:
         """The current table: latest row per key over the batches written so far."""

@@ -138,3 +138,15 @@ def test_scoring_stream_restart_scores_each_row_once(spark, sf001, tmp_path):
     n_test = rows.count()
     assert 0 < partial < n_test
     assert got.count() == n_test == got.select("response_id").distinct().count()
+
+
+def test_totals_survive_a_base_left_half_written(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    replay = hs.Replay(f"{root}/shards", f"{root}/ckpt", f"{root}/out")
+    tw.stage_tweet_shards(tw.read_tweets(spark, sf0001), replay.shards, 6)
+    # a fold that failed after creating its folder, before writing anything
+    os.makedirs(f"{replay.output}/bases/batch_id=2")
+    query, table = hs.start_tag_totals(spark, replay, "half_written_totals", fold_every=2)
+    drain(query)
+    assert _sorted(table.read()) == _sorted(tw.hashtag_totals(spark, sf0001))
+    assert os.path.exists(f"{replay.output}/bases/batch_id=4/_SUCCESS")
