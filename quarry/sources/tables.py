@@ -21,15 +21,16 @@ def quarantine(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, int]]:
-    """``(version, buckets)`` of the committed versions below ``root``, oldest first."""
+def _versions(spark: SparkSession, root: str, committed: bool = True) -> list[tuple[int, int]]:
+    """``(version, buckets)`` of the versions below ``root``, oldest first: the committed
+    ones (with ``_SUCCESS``), or with ``committed=False`` also those a failed merge left."""
     if not path_exists(spark, root):
         return []
     fs, jpath = hadoop_fs(spark, root)
     found = []
     for status in fs.listStatus(jpath):
         match = _VERSION.match(status.getPath().getName())
-        if status.isDirectory() and match and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if status.isDirectory() and match and (not committed or fs.exists(status.getPath().suffix("/_SUCCESS"))):
             found.append((int(match.group(1)), int(match.group(2))))
     return sorted(found)
 
@@ -80,8 +81,8 @@ def merge_latest(
     never shuffled; each key keeps the greater of its two rows under the same order.
     The result is written as the next version ``v<n>.b<buckets>`` beside the previous
     one, already in bucket order.  Written versions are never modified, so a failed
-    merge leaves the table as it was, and merging the same rows again, or in any
-    batches, gives the same rows.
+    merge leaves the table as it was (its unfinished folder is skipped), and merging
+    the same rows again, or in any batches, gives the same rows.
     """
     spark = updates.sparkSession
     versions = _versions(spark, root)
@@ -95,9 +96,11 @@ def merge_latest(
         winner = mine.join(theirs, key, "full_outer").select(key, F.greatest("mine", "theirs").alias("row"))
         merged = winner.select(key, *[F.col(f"row.`{c}`").alias(c) for c in ranked]).select(*updates.columns)
     else:
-        version, n_buckets = 0, buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         merged = fresh.repartition(n_buckets, key)
-    target = _version_path(root, version + 1, n_buckets)
+    # Numbered past any folder a failed merge left behind; that folder is never read.
+    newest = max([v for v, _ in _versions(spark, root, committed=False)], default=0)
+    target = _version_path(root, newest + 1, n_buckets)
     name = f"quarry_state_{uuid.uuid4().hex[:12]}"
     merged.write.mode("error").bucketBy(n_buckets, key).sortBy(key).option("path", target).saveAsTable(name)
     return resolve_and_release(spark, name)

@@ -122,9 +122,11 @@ def test_merge_latest_ties_nulls_and_new_keys(spark, tmp_path):
     got = merge_latest(second, root, "k", ["t", "likes"])
     want = [(1, 2, 1, "c"), (2, 1, 0, "z"), (3, 9, 9, "q"), (4, 1, 1, None)]
     assert sorted(tuple(r) for r in got.collect()) == want
+    # a merge that failed part-way left an unfinished version behind
+    (tmp_path / "state" / "v00000003.b4").mkdir()
     again = merge_latest(second, root, "k", ["t", "likes"])
     assert sorted(tuple(r) for r in again.collect()) == want
     versions = sorted(p.name for p in (tmp_path / "state").iterdir())
-    assert versions == ["v00000001.b4", "v00000002.b4", "v00000003.b4"]
+    assert versions == ["v00000001.b4", "v00000002.b4", "v00000003.b4", "v00000004.b4"]
     for v in versions:
         assert len(list((tmp_path / "state" / v).glob("*.parquet"))) <= 4
