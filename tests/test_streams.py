@@ -92,7 +92,7 @@ def test_late_rows_are_dropped(spark, tmp_path):
     df = spark.createDataFrame(rows, "tweet_id long, lang string, posted_at string, source string, len long, orig_tweet string, tweet string, likes long, rts long, hashtags string, user_mention_names string, user_mention_ids string, name string, place string, followers long, friends long, received_at string")
     df = df.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("posted_at", "received_at")})
     folder = str(tmp_path / "shards")
-    write_csv_shards(df.withColumn("order", F.col("tweet_id")).drop("order"), folder, 5, order_by="tweet_id")
+    write_csv_shards(df, folder, 5, order_by="tweet_id")
     stream = stream_csv(spark, folder, tw.TWEET_SCHEMA, 1)
     counts = hs.watermarked_window_counts(stream, more_than=0)
     drain(stream_to_files(counts, str(tmp_path / "out"), str(tmp_path / "ckpt")))
