@@ -16,9 +16,10 @@ from quarry.sources.files import (
     write_csv_shards,
     write_parquet,
 )
-from quarry.sources.storage import cut_lineage, scratch_path, shared_folder
+from quarry.sources.storage import bucketed_table, cut_lineage, scratch_path, shared_folder
 
 __all__ = [
+    "bucketed_table",
     "LOSSLESS_CSV_READ",
     "LOSSLESS_CSV_WRITE",
     "cut_lineage",
