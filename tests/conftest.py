@@ -20,7 +20,7 @@ def spark():
         master="local[4]",
         app_name="quarry-tests",
         shuffle_partitions=8,
-        conf={"spark.driver.memory": "4g"},
+        conf={"spark.driver.memory": "4g", "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="quarry-test-warehouse-")},
     )
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-test-ckpt-"))
