@@ -114,16 +114,18 @@ def pagerank(
     # Deduplicated once; the deduplication spreads the edges over partitions by (src, dst).
     distinct_edges = cut_lineage(edges.select("src", "dst").distinct())
     out_degree = distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    # After the first round ranks are held only by edge targets, so the endpoints bound
+    # the rank table in every round; with initial ranks, their table bounds round zero.
+    ends = distinct_edges.select(F.col("src").alias("id")).union(distinct_edges.select(F.col("dst").alias("id")))
+    vertices = cut_lineage(ends.distinct())
+    n_vertices, size = keyed_size(vertices, "id")
     if initial is None:
-        ends = distinct_edges.select(F.col("src").alias("id")).union(distinct_edges.select(F.col("dst").alias("id")))
-        vertices = cut_lineage(ends.distinct())
-        n_vertices, size = keyed_size(vertices, "id")
         if n_vertices == 0:
             return spark.createDataFrame([], "id string, rank double")
         ranks = vertices.select("id", F.lit(1.0 / n_vertices).alias("rank"))
     else:
         ranks = cut_lineage(initial.select("id", F.col("rank").cast("double").alias("rank")))
-        _n, size = keyed_size(ranks, "id")
+        size = max(size, keyed_size(ranks, "id")[1])
     # Inside the loop ranks are keyed by the vertex they flow out of.
     ranks = ranks.select(F.col("id").alias("src"), "rank")
 

@@ -166,3 +166,12 @@ def test_trending_window_bounds(spark):
     ).withColumn("ts", F.col("ts").cast("timestamp_ntz"))
     got = sorted((str(r["window_start"]), r["n"]) for r in text.trending_tags(rows, "ts", more_than=0).collect())
     assert got == [("2026-07-18 09:30:00", 1), ("2026-07-18 10:00:00", 2), ("2026-07-18 10:30:00", 1)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [None, 0], ids=["broadcast", "bucketed"])
+def test_pagerank_from_given_ranks(spark, broadcast_bytes):
+    edges = spark.createDataFrame(EDGES, "src string, dst string")
+    initial = spark.createDataFrame([("a", 1.0)], "id string, rank double")
+    got = {r["id"]: r["rank"] for r in graph.pagerank(edges, 2, initial, broadcast_bytes).collect()}
+    # a gives 1/2 to b and to c; then b splits 1/2 over c and e, c splits 1/2 over a and c
+    assert got == pytest.approx({"c": 0.5, "e": 0.25, "a": 0.25})
