@@ -77,3 +77,52 @@ def test_decimal_text(spark):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(is_decimal_text(F.col("s"))).collect()]
     assert got == [True, True, True, True, True, False, False, False, True]
+
+
+def test_wall_time_conversions_ignore_the_session_zone(spark):
+    import datetime as dt
+
+    from quarry.functions.temporal import instant_to_wall_time, wall_time_to_instant
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        wall = dt.datetime(2026, 3, 8, 2, 30, 0, 123456)  # a wall time that does not exist in that zone
+        df = spark.createDataFrame([(wall,)], "t timestamp_ntz")
+        row = df.select(
+            F.unix_micros(wall_time_to_instant(F.col("t"))).alias("micros"),
+            instant_to_wall_time(wall_time_to_instant(F.col("t"))).alias("back"),
+        ).first()
+        assert row["micros"] == int((wall - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000 + 123456
+        assert row["back"] == wall
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_wall_time_conversions_across_zones_and_dst_edges(spark):
+    import datetime as dt
+
+    from quarry.functions.temporal import instant_to_wall_time, wall_time_to_instant
+
+    walls = [
+        dt.datetime(2026, 3, 8, 2, 30, 0, 123456),
+        dt.datetime(2026, 11, 1, 1, 30, 0, 999999),
+        dt.datetime(1969, 12, 31, 23, 59, 59, 1),
+        dt.datetime(2026, 7, 18, 12, 0),
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(w,) for w in walls], "t timestamp_ntz")
+            rows = df.select(
+                "t",
+                F.unix_micros(wall_time_to_instant(F.col("t"))).alias("micros"),
+                instant_to_wall_time(wall_time_to_instant(F.col("t"))).alias("back"),
+            ).collect()
+            for r in rows:
+                delta = r["t"] - dt.datetime(1970, 1, 1)
+                assert r["micros"] == (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds, zone
+                assert r["back"] == r["t"], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
