@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.temporal import wall_micros
 from quarry.functions.text import UNICODE_WHITESPACE
 from quarry.operators import graph, text
 from quarry.plans.sqlgen import pagerank_sql
@@ -139,7 +140,8 @@ def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_late(tweets: DataFrame, max_lag_micros: int = DAY_MICROS) -> tuple[DataFrame, DataFrame]:
     """``(late, on_time)``: rows received more than ``max_lag`` after posting, and the rest."""
-    lag = F.timestamp_diff("MICROSECOND", F.col("posted_at"), F.col("received_at"))
+    # Differences of wall-clock microseconds: exact whatever the session time zone.
+    lag = wall_micros(F.col("received_at")) - wall_micros(F.col("posted_at"))
     is_late = F.coalesce(lag > F.lit(max_lag_micros), F.lit(False))
     late = tweets.where(is_late).select(
         "tweet_id", "posted_at", "received_at", F.floor(lag / F.lit(1_000_000)).cast("long").alias("lag_seconds")

@@ -99,3 +99,27 @@ def test_shards_are_sixty_csv_files(spark, sf0001, tmp_path):
     folder = str(tmp_path / "shards")
     files = tw.stage_tweet_shards(tw.read_tweets(spark, sf0001), folder, 60)
     assert len(files) == 60 == len(list_data_files(spark, folder, ".csv"))
+
+
+def test_lateness_is_wall_clock_in_any_session_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    # made-up tweets: lags of exactly 24 hours, 24 hours and a microsecond, and 25 hours
+    # across the night the clocks change in the session zone chosen below
+    posted = dt.datetime(2026, 3, 8, 1, 30)
+    rows = [(1, posted, posted + dt.timedelta(hours=24)),
+            (2, posted, posted + dt.timedelta(hours=24, microseconds=1)),
+            (3, posted, posted + dt.timedelta(hours=25)),
+            (4, None, posted)]
+    schema = T.StructType([T.StructField("tweet_id", T.LongType()), T.StructField("posted_at", T.TimestampNTZType()),
+                           T.StructField("received_at", T.TimestampNTZType())])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        late, rest = tw.split_late(spark.createDataFrame(rows, schema))
+        assert {r["tweet_id"]: r["lag_seconds"] for r in late.collect()} == {2: 86400, 3: 90000}
+        assert sorted(r["tweet_id"] for r in rest.collect()) == [1, 4]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
