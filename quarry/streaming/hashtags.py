@@ -137,6 +137,5 @@ def trending_hashtags_watermarked(
     replay = replay or Replay.fresh(spark, "trending_hashtags_watermarked")
     stage(spark, data_dir, replay)
     counts = watermarked_window_counts(tweet_stream(spark, replay.shards), more_than=more_than)
-    name = "trending_hashtags_watermarked"
-    drain(stream_to_files(counts, replay.output, replay.checkpoint, name))
-    return spark.table(name)
+    drain(stream_to_files(counts, replay.output, replay.checkpoint, "trending_hashtags_watermarked"))
+    return spark.read.parquet(replay.output)

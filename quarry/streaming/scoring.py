@@ -50,9 +50,8 @@ def survey_stream_predictions(
     write_csv_shards(test_rows, f"{root}/shards", n_shards)
     stream = stream_csv(spark, f"{root}/shards", TEST_ROW_SCHEMA)
     scored = score_stream(PipelineModel.load(model_path), stream)
-    name = "survey_stream_predictions"
-    drain(stream_to_files(scored, f"{root}/predictions", f"{root}/checkpoint", name))
-    return spark.table(name)
+    drain(stream_to_files(scored, f"{root}/predictions", f"{root}/checkpoint", "survey_stream_predictions"))
+    return spark.read.parquet(f"{root}/predictions")
 
 
 def survey_stream_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

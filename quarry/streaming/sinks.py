@@ -111,10 +111,12 @@ class UpdateTable:
             f"FROM ({rows}) GROUP BY {keys_sql})"
         )
 
-    def _register(self, base: int) -> None:
+    def _shown_sql(self, base: int) -> str:
         table = self._folded_sql(base)
-        shown = f"SELECT * FROM ({table}) WHERE {self.where}" if self.where else table
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{self.name}` AS {shown}")
+        return f"SELECT * FROM ({table}) WHERE {self.where}" if self.where else table
+
+    def _register(self, base: int) -> None:
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{self.name}` AS {self._shown_sql(base)}")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{self.folder}/changes/{BATCH_COLUMN}={batch_id}")
@@ -127,8 +129,12 @@ class UpdateTable:
             self._register(self._newest_base())
 
     def read(self) -> DataFrame:
-        """The current table: latest row per key over the batches written so far."""
-        return self.spark.table(self.name)
+        """The current table: latest row per key over the batches written so far.
+
+        Read from this table's own folder, so another table registered later under the
+        same name does not change what it returns.
+        """
+        return self.spark.sql(self._shown_sql(self._newest_base()))
 
     def start(
         self, stream: DataFrame, checkpoint: str, every: str | None = None, state_partitions: int | None = None
