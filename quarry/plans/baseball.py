@@ -33,14 +33,12 @@ def player_heights(spark: SparkSession, data_dir: str, view: str = "player_heigh
 
 def state_player_count(spark: SparkSession, data_dir: str, state: str = "CO") -> DataFrame:
     """Complete player records born in ``state``, counted in SQL."""
-    player_heights(spark, data_dir)
-    return run_sql(spark, STATE_COUNT_QUERY, args={"state": state})
+    return run_sql(spark, STATE_COUNT_QUERY, {"state": state}, player_heights=player_heights(spark, data_dir))
 
 
 def country_mean_height(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean height per birth country, tallest first, in SQL."""
-    player_heights(spark, data_dir)
-    return run_sql(spark, COUNTRY_MEAN_QUERY)
+    return run_sql(spark, COUNTRY_MEAN_QUERY, player_heights=player_heights(spark, data_dir))
 
 
 def roster_join(spark: SparkSession, data_dir: str) -> DataFrame:
