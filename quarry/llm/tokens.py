@@ -108,21 +108,28 @@ def cut(text: str, limit: int = SLICE_BYTES) -> Iterator[str]:
     yield text[at:]
 
 
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """``texts`` in parts of about ``limit`` bytes or one text, each with the number of its first row."""
+    sizes = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))])
+    start = 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(sizes, sizes[start] + limit, "right")) - 1)
+        yield start, texts.slice(start, end - start)
+        start = end
+
+
 def encode_batch(path: str, texts: pa.Array, last: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, ids) for each text, ``last`` appended to its ids, a few megabytes of text at a time."""
-    coder, row, n = encoder(path), 0, len(texts)
-    sizes = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))])
-    while row < n:
-        end = max(row + 1, int(np.searchsorted(sizes, sizes[row] + SLICE_BYTES, "right")) - 1)
-        if sizes[row + 1] - sizes[row] > SLICE_BYTES:
-            parts = [coder.encode(pa.array([part]))[0] for part in cut(texts[row].as_py())]
-            yield row, np.concatenate([*parts, [last]]).astype(np.uint32)
-        else:
-            ids, lengths = coder.encode(texts[row:end])
-            at = 0
-            for i, length in enumerate(lengths.tolist()):
-                own = np.empty(length + 1, np.uint32)
-                own[:length], own[length] = ids[at:at + length], last
-                at += length
-                yield row + i, own
-        row = end
+    coder = encoder(path)
+    for row, part in text_slices(texts):
+        if len(part) == 1 and (pc.binary_length(part)[0].as_py() or 0) > SLICE_BYTES:
+            ids = [coder.encode(pa.array([piece]))[0] for piece in cut(part[0].as_py())]
+            yield row, np.concatenate([*ids, [last]]).astype(np.uint32)
+            continue
+        ids, lengths = coder.encode(part)
+        at = 0
+        for i, length in enumerate(lengths.tolist()):
+            own = np.empty(length + 1, np.uint32)
+            own[:length], own[length] = ids[at:at + length], last
+            at += length
+            yield row + i, own
