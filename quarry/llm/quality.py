@@ -93,30 +93,35 @@ def common_word_counts(words: Column) -> Column:
         p, lambda x, i: F.coalesce(F.get(p, i + 1), F.size(s).cast("long") + 1) - x - 1)))
 
 
-def jensen_shannon(found: list[Column], reference: list[float]) -> Column:
-    """Jensen-Shannon distance of shares from a reference's, 0 (equal) to 1 (nothing in common)."""
-    def part(p: Column, q: float) -> Column:
-        if q == 0:
-            return p
-        return F.when(p > 0, p * F.log2(2 * p / (p + q)) + q * F.log2(2 * q / (p + q))).otherwise(q)
+def jensen_shannon(p: Column, q: Column) -> Column:
+    """Jensen-Shannon distance of two arrays of shares, 0 (equal) to 1 (nothing in common)."""
+    def bits(shares: Column) -> Column:
+        return F.aggregate(shares, F.lit(0.0), lambda total, x: total + F.when(x > 0, x * F.log2(x)).otherwise(0.0))
 
-    return F.sqrt(F.greatest(sum(map(part, found, reference), F.lit(0.0)) / 2, F.lit(0.0)))
+    between = F.zip_with(p, q, lambda x, y: (x + y) / 2)
+    return F.sqrt(F.greatest((bits(p) + bits(q)) / 2 - bits(between), F.lit(0.0)))
 
 
 def class_distance(counts: Column, n: Column) -> Column:
     """The least distance of the character classes from a language's."""
-    shares = [F.get(counts, F.lit(k)) / n for k in range(5)]
-    return F.least(*(jensen_shannon(shares, reference) for reference in CLASS_SHARES.values()))
+    references = F.array(*(F.array(*map(F.lit, shares)) for shares in CLASS_SHARES.values()))
+    return let(F.transform(counts, lambda x: x / n), lambda shares: F.array_min(
+        F.transform(references, lambda reference: jensen_shannon(shares, reference))))
 
 
 def word_distance(counts: Column, n: Column) -> Column:
     """The least distance of the common words, and of the share of all others, from a language's."""
-    def distance(reference: dict[str, float]) -> Column:
-        own = [F.get(counts, F.lit(WORDS.index(word))) / n for word in reference]
-        shares = [share / 100 for share in reference.values()]
-        return jensen_shannon([*own, 1 - sum(own[1:], own[0])], [*shares, 1 - sum(shares)])
+    references = F.array(*(F.struct(
+        F.array(*(F.lit(WORDS.index(word)) for word in shares)).alias("words"),
+        F.array(*(F.lit(share / 100) for share in shares.values()), F.lit(1 - sum(shares.values()) / 100)).alias("shares"),
+    ) for shares in WORD_SHARES.values()))
 
-    return F.least(*map(distance, WORD_SHARES.values()))
+    def distance(reference: Column) -> Column:
+        own = F.transform(reference["words"], lambda k: F.get(counts, k) / n)
+        others = lambda x: F.array(1 - F.aggregate(x, F.lit(0.0), lambda total, share: total + share))
+        return let(own, lambda x: let(F.concat(x, others(x)), lambda p: jensen_shannon(p, reference["shares"])))
+
+    return F.array_min(F.transform(references, distance))
 
 
 def measure(docs: DataFrame, keep: list[str]) -> DataFrame:
