@@ -15,7 +15,7 @@ unlike are dropped, all others are decided by the exact Jaccard similarity of th
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from quarry.llm.columns import read_documents
 from quarry.llm.components import connected_components
 from quarry.llm.tokens import text_slices
+from quarry.operators.sizing import ROW_OVERHEAD_BYTES, fits_broadcast
 from quarry.sources.storage import cut_lineage
 
 PERCENT = 80            # least similarity of linked documents
@@ -116,25 +117,31 @@ def sketch_likeness(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(union, F.array_intersect(a, b))) / F.size(union)
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose full sets are similar enough."""
-    about = classes.select("doc_id", F.col("n_shingles").alias("n"), "sketch")
+def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose full sets are similar enough; the sets are made from ``docs``."""
     side = lambda table, name: table.select(*(F.col(c).alias(name if c == "doc_id" else f"{c}_{name}") for c in table.columns))
-    likely = pairs.join(side(about, "a"), "a").join(side(about, "b"), "b").where(
-        (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT)
-        & (sketch_likeness(F.col("sketch_a"), F.col("sketch_b")) * SKETCH >= F.lit(SHARED) * F.size("sketch_a") / SKETCH)).select("a", "b", "n_a", "n_b")
+    similar_size = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
+    about = classes.select("doc_id", F.col("n_shingles").alias("n"), "sketch")
+    likely = cut_lineage(pairs.join(side(about, "a"), "a").join(side(about, "b"), "b").where(
+        similar_size & (sketch_likeness(F.col("sketch_a"), F.col("sketch_b")) * SKETCH >= SHARED)).select("a", "b", "n_a", "n_b"))
+    ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if fits_broadcast(docs.sparkSession, likely.count() * 2 * ROW_OVERHEAD_BYTES):
+        ids = F.broadcast(ids)
+    sets = cut_lineage(full_sets(docs.join(ids, "doc_id", "left_semi")))
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b").where(
-        both * 100 >= (F.col("n_a") + F.col("n_b") - both) * PERCENT).select("a", "b")
+        both * 100 >= (F.col("n_a") + F.col("n_b") - both) * PERCENT).select("a", "b").distinct()
 
 
-def link(lists: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """(id, component) of all documents that ``lists`` connect to others."""
+def link(lists: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(id, component) of all members that ``lists`` (value, doc_id) connect to others.
+
+    ``confirm`` returns which of some pairs (a, b) are similar enough.
+    """
     by_list = Window.partitionBy("value")
     centres = lists.groupBy("value").agg(F.min("doc_id").alias("b"))
     pairs = lists.join(centres, "value").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
-    links = cut_lineage(confirmed(pairs, classes, sets))
-    parts = cut_lineage(connected_components(links))
+    parts = cut_lineage(connected_components(cut_lineage(confirm(pairs))))
     for turn in range(CENTRE_ROUNDS + 1):
         labelled = lists.join(parts, lists["doc_id"] == parts["id"], "left").select(
             "value", "doc_id", F.coalesce("component", "doc_id").alias("part"))
@@ -151,8 +158,7 @@ def link(lists: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = outsiders.select("value", F.col("doc_id").alias("x"), F.col("part").alias("x_part")).join(
             lists.select("value", F.col("doc_id").alias("y"), F.col("part").alias("y_part")), "value").where("x_part != y_part").select(
             F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
-        found = cut_lineage(confirmed(pairs, classes, sets))
-        links = links.union(found)
+        found = cut_lineage(confirm(pairs))
         if not found.isEmpty():
             parts = cut_lineage(connected_components(parts.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found)))
         done = outsiders.select("value", "doc_id")
@@ -172,9 +178,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     classes = cut_lineage(classes)
     lists = cut_lineage(inverted_lists(classes))
-    listed = lists.select("doc_id").distinct()
-    sets = cut_lineage(full_sets(docs.select(F.col("doc_id").cast("long"), "text").join(listed, "doc_id", "left_semi")))
-    parts = link(lists, classes.select("doc_id", "n_shingles", "sketch"), sets)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    parts = link(lists, lambda pairs: confirmed(pairs, classes, texts))
     named = classes.join(parts, classes["doc_id"] == parts["id"], "left").select(
         F.col("set_key").alias("key"), F.coalesce("component", "doc_id").alias("component"))
     joined = rows.select("doc_id", "n_shingles", "set_key").join(
