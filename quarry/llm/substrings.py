@@ -144,7 +144,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     own = triggers(known).select("doc_id", F.explode("triggers").alias("trigger"))
     shared = own.groupBy("trigger").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("trigger")
     marks = own.join(shared, "trigger").groupBy("doc_id").agg(F.collect_set("trigger").alias("shared"))
-    parse = cut_lineage(phrases(known.join(marks, "doc_id"))))
+    parse = cut_lineage(phrases(known.join(marks, "doc_id")))
 
     dictionary = parse.groupBy("phrase").agg(F.min("doc_id").alias("first"))
     placed = cut_lineage(parse.join(dictionary, "phrase").select("doc_id", "start", "n", (F.col("doc_id") > F.col("first")).alias("again")))
