@@ -124,46 +124,45 @@ def word_distance(counts: Column, n: Column) -> Column:
     return F.array_min(F.transform(references, distance))
 
 
-def measure(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """``docs``' columns ``keep`` and the measures and verdict of each row's ``text``.
+def judge(text: Column) -> Column:
+    """The measures and the verdict on ``text`` as one struct; a null text counts as empty.
 
-    A null text counts as empty, which has no words and is rejected.  Rows are judged one by
-    one, so repeated rows get equal verdicts.  The measures' names must not be in ``keep``.
+    Everything is bound inside one expression, so that Spark evaluates it once per row even
+    where it moves a filter on the verdict ahead of other steps.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{WHITE}]"))
-    counts = let(white_words(text), lambda words: F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        repeated_words(words).cast("long").alias("n_repeat_words"),
-        F.length(text).alias("n_text"),
-        class_counts(text).alias("classes"),
-        common_word_counts(words).alias("common"),
-    ))
-    kept = [F.col(name).alias(f"kept_{i}") for i, name in enumerate(keep)]
-    rows = docs.select(*kept, counts.alias("m")).select(*(f"kept_{i}" for i in range(len(keep))), "m.*")
-    rows = rows.select(
-        "*",
-        class_distance(F.col("classes"), F.greatest("n_text", F.lit(1))).alias("class_distance"),
-        word_distance(F.col("common"), F.greatest("n_words", F.lit(1))).alias("word_distance"))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    by_class = (F.col("n_text") >= MIN_CLASS_CHARS) & (F.col("class_distance") > MAX_CLASS_DISTANCE)
-    by_both = (F.col("n_words") >= MIN_COMMON_WORDS) & (
-        F.col("class_distance") + F.col("word_distance") > MAX_SUM_OF_DISTANCES)
-    return rows.select(
-        *(F.col(f"kept_{i}").alias(name) for i, name in enumerate(keep)),
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & ~by_class & ~by_both).alias("kept"), "class_distance", "word_distance")
+    def measured(text: Column, words: Column) -> Column:
+        lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{WHITE}]"))
+        n_text, n_words = F.greatest(F.length(text), F.lit(1)), F.greatest(F.size(words), F.lit(1))
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            repeated_words(words).cast("long").alias("n_repeat_words"),
+            F.length(text).alias("n_text"),
+            let(class_counts(text), lambda counts: class_distance(counts, n_text)).alias("class_distance"),
+            let(common_word_counts(words), lambda counts: let(n_words, lambda n: word_distance(counts, n))).alias("word_distance"),
+        )
+
+    def verdict(m: Column) -> Column:
+        failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
+        by_class = (m["n_text"] >= MIN_CLASS_CHARS) & (m["class_distance"] > MAX_CLASS_DISTANCE)
+        by_both = (m["n_words"] >= MIN_COMMON_WORDS) & (m["class_distance"] + m["word_distance"] > MAX_SUM_OF_DISTANCES)
+        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+        return F.struct(*(m[name].alias(name) for name in names), failed.alias("base_failed"), (~failed & ~by_class & ~by_both).alias("kept"),
+                        m["class_distance"].alias("class_distance"), m["word_distance"].alias("word_distance"))
+
+    return let(F.coalesce(text, F.lit("")), lambda t: let(white_words(t), lambda words: let(measured(t, words), verdict)))
 
 
 def reject_junk(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the quality rules, with their columns as they were."""
-    judged = measure(docs.select(F.struct(*docs.columns).alias("row"), "text"), ["row"])
-    return judged.where("kept").select("row.*")
+    """The rows of ``docs`` that pass the quality rules, with their columns as they were.
+
+    Rows are judged one by one, so repeated rows stay or go together.
+    """
+    return docs.where(judge(F.col("text"))["kept"])
 
 
 def quality_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The quality measures and verdict of every document."""
-    return measure(read_documents(spark, folder), ["doc_id"])
+    return read_documents(spark, folder).select("doc_id", judge(F.col("text")).alias("judged")).select("doc_id", "judged.*")
