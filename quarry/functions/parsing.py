@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number as text: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A whole number as text: optional sign and digits only.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
-# A double-quoted CSV field, with "" standing for one quote inside it.
-QUOTED_CSV_FIELD = r'"([^"]|"")*"'
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
+# A double-quoted CSV field without quotes inside; no repeated group, which would overflow
+# the stack on a long field.
+QUOTED_CSV_FIELD = r'"[^"]*"'
 
 
 def split_on(col: Column | str, sep: str) -> Column:
@@ -37,7 +38,8 @@ def decimal_text(col: Column) -> Column:
 
 def csv_field_count(line: Column) -> Column:
     """Number of comma-separated fields of a CSV line, commas inside quotes not counted."""
-    unquoted = F.regexp_replace(line, QUOTED_CSV_FIELD, "")
+    # "" stands for one quote inside a field, or for an empty field: neither holds a comma.
+    unquoted = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), QUOTED_CSV_FIELD, "")
     return F.size(F.split(unquoted, ",", -1))
 
 

@@ -15,10 +15,6 @@ UNICODE_WHITESPACE = (
 )
 
 
-def _char_class(chars: str) -> str:
-    return "[" + "".join(f"\\x{{{ord(c):04X}}}" for c in chars) + "]"
-
-
 def rstrip_whitespace(col: Column) -> Column:
     """Remove all trailing Unicode white space; leading and inner spaces stay."""
-    return F.regexp_replace(col, _char_class(UNICODE_WHITESPACE) + r"+\z", "")
+    return F.rtrim(col, F.lit(UNICODE_WHITESPACE))

@@ -134,20 +134,24 @@ def fit_regressor(
     The normal-equation solver reads the data once to build the feature Gram matrix;
     the elastic-net optimisation then iterates on the driver over that small matrix,
     so ``max_iter`` costs no extra passes over the data.
+
+    Rows that lack a feature or the label are left out of the fit.  When scored, a row that
+    lacks a feature stays and has no prediction.
     """
     stages = []
     for col, cuts in (buckets or {}).items():
         stages.append(Bucketizer(splits=bucket_splits(cuts), inputCol=col, outputCol=f"{col}_bucket", handleInvalid="keep"))
     for col in categorical:
         stages.append(category_indexer(col, f"{col}_index"))
-    stages.append(VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="skip"))
+    stages.append(VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"))
     stages.append(
         LinearRegression(
             featuresCol="features", labelCol=label, maxIter=max_iter, regParam=reg,
             elasticNetParam=l1_ratio, solver="normal", tol=1e-12,
         )
     )
-    return Pipeline(stages=stages).fit(train)
+    known = {*features, *categorical, *(buckets or {}), label} & {*train.columns}
+    return Pipeline(stages=stages).fit(train.dropna(subset=sorted(known)))
 
 
 def model_coefficients(spark: SparkSession, model: PipelineModel, names: Sequence[str]) -> DataFrame:
@@ -162,6 +166,7 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str], positive_pro
     """Apply the fitted pipeline; keep ``keep`` plus ``prediction`` (and the class-1
     ``probability`` as a double for classifiers)."""
     scored = model.transform(df)
+    scored = scored.withColumn("prediction", F.when(~F.isnan("prediction"), F.col("prediction")))
     cols = list(keep)
     if positive_probability:
         scored = scored.withColumn("probability", vector_to_array("probability").getItem(1))

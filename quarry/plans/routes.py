@@ -54,15 +54,16 @@ def split_airport_lines(lines: DataFrame, col: str = "value") -> tuple[DataFrame
     reason = F.when(F.col("n_fields") != len(AIRPORT_FIELDS), F.lit("wrong field count")).when(
         F.col(f"r.{_BAD}").isNotNull(), F.lit("unparseable line")
     )
-    for name in AIRPORT_FIELDS:
-        field = name[0]
+    for field, kind in AIRPORT_FIELDS:
         if field in _WHOLE:
             reason = reason.when(~F.coalesce(fields[field].rlike(WHOLE_NUMBER_PATTERN), F.lit(False)), F.lit(f"{field} is not a whole number"))
         elif field in _DECIMAL:
             reason = reason.when(~F.coalesce(fields[field].rlike(DECIMAL_PATTERN), F.lit(False)), F.lit(f"{field} is not a decimal number"))
+        if field in _WHOLE | _DECIMAL:
+            reason = reason.when(fields[field].try_cast(kind).isNull(), F.lit(f"{field} is out of range"))
     checked = parsed.select("line", reason.alias("reason"), *[fields[n].alias(n) for n, _ in AIRPORT_FIELDS])
     airports = checked.where(F.col("reason").isNull()).select(
-        *[F.col(n).cast(t).alias(n) for n, t in AIRPORT_FIELDS]
+        *[F.col(n).try_cast(t).alias(n) for n, t in AIRPORT_FIELDS]
     ).distinct()
     rejects = checked.where(F.col("reason").isNotNull()).select("line", "reason")
     return airports, rejects

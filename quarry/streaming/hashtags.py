@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from quarry.functions.temporal import instant_to_wall_time, wall_time_to_instant
 from quarry.operators import text
 from quarry.plans.tweets import TWEET_SCHEMA, hashtag_rows_of, read_tweets, stage_tweet_shards
-from quarry.sources.storage import scratch_path
+from quarry.sources.storage import path_exists, scratch_path
 from quarry.streaming.sinks import UpdateTable, drain, stream_to_files
 from quarry.streaming.sources import stream_csv
 
@@ -50,7 +50,9 @@ def tweet_stream(spark: SparkSession, shards: str, files_per_trigger: int | None
 
 
 def stage(spark: SparkSession, data_dir: str, replay: Replay, n_shards: int = 60) -> None:
-    stage_tweet_shards(read_tweets(spark, data_dir), replay.shards, n_shards)
+    """Write the replay's shards once; a restart finds them complete and goes on with them."""
+    if not path_exists(spark, f"{replay.shards}/_SUCCESS"):
+        stage_tweet_shards(read_tweets(spark, data_dir), replay.shards, n_shards)
 
 
 def start_tag_totals(

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from quarry.operators import ml
 from quarry.plans import survey
 from quarry.sources.files import write_csv_shards
-from quarry.sources.storage import scratch_path
+from quarry.sources.storage import path_exists, scratch_path
 from quarry.streaming.sinks import drain, stream_to_files
 from quarry.streaming.sources import stream_csv
 
@@ -36,18 +36,24 @@ def score_stream(model: PipelineModel, stream: DataFrame) -> DataFrame:
 
 
 def survey_stream_predictions(
-    spark: SparkSession, data_dir: str, root: str | None = None, n_shards: int = 20
+    spark: SparkSession, data_dir: str, root: str | None = None, n_shards: int = 20, model_path: str | None = None
 ) -> DataFrame:
     """Stage the test rows as shards and score them as a stream into a named table.
 
     The table ``survey_stream_predictions`` answers queries while the stream runs; the
     checkpoint and the sink's log of committed files make a restart skip files already
-    scored.  Returns the table after the stream has drained.
+    scored.  Called again with the same ``root``, the job goes on with the model and the
+    shards it finds there.  ``model_path`` names a model kept by an earlier fit.  A row that
+    lacks a trait has no prediction.  Returns the table after the stream has drained.
     """
     root = root or scratch_path(spark, "survey_stream")
-    model_path = survey.save_survey_model(spark, data_dir, f"{root}/model")
+    if not model_path:
+        model_path = f"{root}/model"
+        if not path_exists(spark, f"{model_path}/stages"):
+            survey.save_survey_model(spark, data_dir, model_path)
     test_rows = survey.test_rows(spark, data_dir).select([f.name for f in TEST_ROW_SCHEMA.fields])
-    write_csv_shards(test_rows, f"{root}/shards", n_shards)
+    if not path_exists(spark, f"{root}/shards/_SUCCESS"):
+        write_csv_shards(test_rows, f"{root}/shards", n_shards)
     stream = stream_csv(spark, f"{root}/shards", TEST_ROW_SCHEMA)
     scored = score_stream(PipelineModel.load(model_path), stream)
     drain(stream_to_files(scored, f"{root}/predictions", f"{root}/checkpoint", "survey_stream_predictions"))

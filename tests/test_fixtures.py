@@ -13,18 +13,17 @@ def _lines(spark, *lines):
     return spark.createDataFrame([(line,) for line in lines], "value string")
 
 
-def test_links_adjacency_backlinks_and_ranks(spark):
-    edges = graph.parse_adjacency(_lines(spark, "a b c", "b a a", "c b", "d a"))
+def test_self_link_gathers_rank(spark):
+    edges = graph.parse_adjacency(_lines(spark, "home news", "news home archive", "archive archive"))
     assert {r["src"]: r["targets"] for r in graph.out_links(edges).collect()} == {
-        "a": ["b", "c"], "b": ["a"], "c": ["b"], "d": ["a"],
+        "home": ["news"], "news": ["archive", "home"], "archive": ["archive"],
     }
     assert {r["dst"]: r["sources"] for r in graph.backlinks(edges).collect()} == {
-        "a": ["b", "b", "d"], "b": ["a", "c"], "c": ["a"],
+        "news": ["home"], "home": ["news"], "archive": ["archive", "news"],
     }
-    one = {r["id"]: r["rank"] for r in graph.pagerank(edges, 1).collect()}
-    assert one == pytest.approx({"a": 0.5, "b": 0.375, "c": 0.125})
-    ten = {r["id"]: r["rank"] for r in graph.pagerank(edges, 10).collect()}
-    assert ten == pytest.approx({"a": 0.3984375, "b": 0.3984375, "c": 0.203125})
+    ranks = lambda n: {r["id"]: r["rank"] for r in graph.pagerank(edges, n).collect()}
+    assert ranks(1) == pytest.approx({"home": 1 / 6, "news": 1 / 3, "archive": 1 / 2})
+    assert ranks(3) == pytest.approx({"home": 1 / 12, "news": 1 / 6, "archive": 3 / 4})
 
 
 def test_rank_drains_away_without_damping(spark):
