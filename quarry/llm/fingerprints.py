@@ -3,7 +3,7 @@
 A text's five-word shingles are hashed once.  The top bits of a hash name its bin, and each
 bin keeps its least hash.  An empty bin borrows from the first filled bin of a random order
 of its own, the same order for every document, which keeps the estimate unbiased.  Of each
-bin only the low four bits are stored, one hexadecimal digit per bin.  Unequal bins agree in
+bin only four low-order bits are stored, one hexadecimal digit per bin.  Unequal bins agree in
 these bits one time in 16; the likeness is corrected for that.
 """
 
@@ -52,7 +52,8 @@ def fingerprint(text: Column) -> Column:
 
         return let(filled, lambda x: F.when(F.size(x) == BINS, own).when(F.size(x) > 0, borrowed(x)))
 
-    digit = lambda h: F.substr(F.lit("0123456789abcdef"), h.bitwiseAND(F.lit(15)).cast("int") + 1, F.lit(1))
+    # Hashed with its bin, a hash that several bins borrow shows each another digit.
+    digit = lambda h, b: F.substr(F.lit("0123456789abcdef"), F.xxhash64(h, b).bitwiseAND(F.lit(15)).cast("int") + 1, F.lit(1))
     values = let(F.sort_array(F.concat(F.array_distinct(shingles(text)), marks)), least)
     return F.coalesce(F.array_join(F.transform(let(values, dense), digit), ""), F.lit(""))
 
