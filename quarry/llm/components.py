@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.sources.storage import cut_lineage
+from quarry.llm.stored import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,14 +15,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     vertex it knows.  That turns any component into a star in about log(size) rounds.  Rounds
     are written to the session's checkpoint folder.
     """
-    edges = cut_lineage(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct())
+    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct())
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v").distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u")
-        new = cut_lineage(small.select("u", F.col("m").alias("v")).union(
+        new = stored(small.select("u", F.col("m").alias("v")).union(
             small.select(F.col("v").alias("u"), F.col("m").alias("v"))).where("u > v").distinct())
         state = lambda e: e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state(new) == state(edges):

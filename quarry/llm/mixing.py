@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.columns import read_documents, white_words
 from quarry.llm.ordered import with_running_total
-from quarry.sources.storage import cut_lineage
+from quarry.llm.stored import stored
 
 GOLDEN = 0.6180339887498949
 BLOCK_WORDS = 256
@@ -72,7 +72,7 @@ def mix(sizes: DataFrame) -> DataFrame:
     Empty documents take nothing.  Rows with the same doc_id count as parts of one document
     when they share a source.  The result depends on the rows only, not on their partitions.
     """
-    docs = cut_lineage(sizes.groupBy("source", "doc_id").agg(F.sum("size").alias("size")))
+    docs = stored(sizes.groupBy("source", "doc_id").agg(F.sum("size").alias("size")))
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
         "number", F.row_number().over(by_name) - 1)
@@ -80,7 +80,7 @@ def mix(sizes: DataFrame) -> DataFrame:
     high = F.sum("target").over(Window.orderBy("number")) / F.sum("target").over(Window.partitionBy())
     before = F.coalesce(F.sum("source_size").over(Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # One row per source, read by several steps below.
-    sources = cut_lineage(
+    sources = stored(
         targets(sources.withColumn("weight", weight)).withColumn("high", high).withColumn("source_start", before)
         .withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("number")), F.lit(0.0))))
     numbered = docs.join(sources.select(F.col("source").alias("_source"), "number", "source_size", "target", "source_start"),

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from quarry.llm.columns import read_documents
 from quarry.llm.components import connected_components
+from quarry.llm.stored import stored
 from quarry.llm.tokens import text_slices
 from quarry.operators.sizing import ROW_OVERHEAD_BYTES, fits_broadcast
-from quarry.sources.storage import cut_lineage
 
 PERCENT = 80            # least similarity of linked documents
 SKETCH = 48
@@ -122,12 +122,12 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     side = lambda table, name: table.select(*(F.col(c).alias(name if c == "doc_id" else f"{c}_{name}") for c in table.columns))
     similar_size = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
     about = classes.select("doc_id", F.col("n_shingles").alias("n"), "sketch")
-    likely = cut_lineage(pairs.join(side(about, "a"), "a").join(side(about, "b"), "b").where(
+    likely = stored(pairs.join(side(about, "a"), "a").join(side(about, "b"), "b").where(
         similar_size & (sketch_likeness(F.col("sketch_a"), F.col("sketch_b")) * SKETCH >= SHARED)).select("a", "b", "n_a", "n_b"))
     ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     if fits_broadcast(docs.sparkSession, likely.count() * 2 * ROW_OVERHEAD_BYTES):
         ids = F.broadcast(ids)
-    sets = cut_lineage(full_sets(docs.join(ids, "doc_id", "left_semi")))
+    sets = stored(full_sets(docs.join(ids, "doc_id", "left_semi")))
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b").where(
         both * 100 >= (F.col("n_a") + F.col("n_b") - both) * PERCENT).select("a", "b").distinct()
@@ -141,13 +141,13 @@ def link(lists: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFra
     by_list = Window.partitionBy("value")
     centres = lists.groupBy("value").agg(F.min("doc_id").alias("b"))
     pairs = lists.join(centres, "value").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
-    parts = cut_lineage(connected_components(cut_lineage(confirm(pairs))))
+    parts = stored(connected_components(stored(confirm(pairs))))
     for turn in range(CENTRE_ROUNDS + 1):
         labelled = lists.join(parts, lists["doc_id"] == parts["id"], "left").select(
             "value", "doc_id", F.coalesce("component", "doc_id").alias("part"))
         sizes = labelled.groupBy("value", "part").agg(F.count("*").alias("size"))
         whole = sizes.groupBy("value").agg(F.max(F.struct("size", "part")).alias("main"), F.sum("size").alias("all"), F.count("*").alias("parts"))
-        lists = cut_lineage(labelled.join(whole.where("parts > 1"), "value").select(
+        lists = stored(labelled.join(whole.where("parts > 1"), "value").select(
             "value", "doc_id", "part", (F.col("part") != F.col("main.part")).alias("outside"), (F.col("all") - F.col("main.size")).alias("n_outside")))
         if lists.isEmpty():
             break
@@ -158,9 +158,9 @@ def link(lists: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFra
         pairs = outsiders.select("value", F.col("doc_id").alias("x"), F.col("part").alias("x_part")).join(
             lists.select("value", F.col("doc_id").alias("y"), F.col("part").alias("y_part")), "value").where("x_part != y_part").select(
             F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
-        found = cut_lineage(confirm(pairs))
+        found = stored(confirm(pairs))
         if not found.isEmpty():
-            parts = cut_lineage(connected_components(parts.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found)))
+            parts = stored(connected_components(parts.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found)))
         done = outsiders.select("value", "doc_id")
         lists = lists.where(~few).select("value", "doc_id").join(done, ["value", "doc_id"], "left_anti")
     return parts
@@ -173,11 +173,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     with nothing.  Rows with one doc_id count as one document with the links of them all; rows
     without doc_id stay by themselves and are kept.
     """
-    rows = cut_lineage(sketches(docs))
+    rows = stored(sketches(docs))
     classes = rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
-    classes = cut_lineage(classes)
-    lists = cut_lineage(inverted_lists(classes))
+    classes = stored(classes)
+    lists = stored(inverted_lists(classes))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     parts = link(lists, lambda pairs: confirmed(pairs, classes, texts))
     named = classes.join(parts, classes["doc_id"] == parts["id"], "left").select(

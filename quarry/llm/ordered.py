@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.sources.storage import cut_lineage
+from quarry.llm.stored import stored
 
 
 def with_running_total(rows: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
@@ -16,7 +16,7 @@ def with_running_total(rows: DataFrame, order: list[str], value: str, name: str)
     totals of the ranges before it, one row per range.  The dealt rows are written to the
     session's checkpoint folder, so a retried task finds the same ranges.
     """
-    ranged = cut_lineage(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = stored(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranged.groupBy("_range").agg(F.sum(value).alias("_sum")).select(
         "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))

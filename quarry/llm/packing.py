@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import read_documents
+from quarry.llm.stored import stored
 from quarry.llm.tokens import encode_batch, tokenizer_file
-from quarry.sources.storage import cut_lineage
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -99,7 +99,7 @@ def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def packed_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs`` (doc_id, text) tokenised, cut into pieces and packed into sequences."""
-    return pack(cut_lineage(token_pieces(docs, tokenizer)))
+    return pack(stored(token_pieces(docs, tokenizer)))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

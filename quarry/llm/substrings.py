@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.columns import read_documents
 from quarry.llm.near_duplicates import mix
+from quarry.llm.stored import stored, stored_by
 from quarry.llm.tokens import text_slices
-from quarry.sources.storage import cut_lineage
 
 WINDOW = 50
 TRIGGER = 16
@@ -85,10 +85,10 @@ def phrases(docs: DataFrame) -> DataFrame:
                 n = np.diff(np.concatenate([start, [len(least)]]))
                 start, n = start[known[start]], n[known[start]]
                 key = mix(windows[start].view(np.uint64) * np.uint64(3) + windows[start + n - 1].view(np.uint64) + n.astype(np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(start), batch.column("doc_id")[i].as_py()), pa.int64()), pa.array(start, pa.int64()),
-                                                  pa.array(n, pa.int64()), pa.array(key.view(np.int64))], ["doc_id", "start", "n", "phrase"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(start), batch.column("doc_id")[i].as_py()), pa.int64()), pa.array(start, pa.int32()),
+                                                  pa.array(n, pa.int32()), pa.array(key.view(np.int64))], ["doc_id", "start", "n", "phrase"])
 
-    return docs.mapInArrow(rows, "doc_id long, start long, n long, phrase long")
+    return docs.mapInArrow(rows, "doc_id long, start int, n int, phrase long")
 
 
 def phrase_windows(docs: DataFrame) -> DataFrame:
@@ -101,10 +101,10 @@ def phrase_windows(docs: DataFrame) -> DataFrame:
                 at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
                 windows = hashes(data)[0] if len(data) >= WINDOW else np.zeros(0, np.int64)
                 at = at[at < len(windows)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), batch.column("doc_id")[i].as_py()), pa.int64()), pa.array(at, pa.int64()),
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), batch.column("doc_id")[i].as_py()), pa.int64()), pa.array(at, pa.int32()),
                                                   pa.array(windows[at])], ["doc_id", "start", "window"])
 
-    return docs.mapInArrow(rows, "doc_id long, start long, window long")
+    return docs.mapInArrow(rows, "doc_id long, start int, window long")
 
 
 def without_runs(docs: DataFrame) -> DataFrame:
@@ -139,19 +139,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     each other's text, and a place found in one is removed from all.  Rows without doc_id stay
     as they are.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    # Three steps join the texts with what is known of them; dealt once, they stay in place.
+    texts = stored_by(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
     known = texts.where("doc_id is not null")
     own = triggers(known).select("doc_id", F.explode("triggers").alias("trigger"))
     shared = own.groupBy("trigger").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("trigger")
     marks = own.join(shared, "trigger").groupBy("doc_id").agg(F.collect_set("trigger").alias("shared"))
-    parse = cut_lineage(phrases(known.join(marks, "doc_id")))
+    parse = stored(phrases(known.join(marks, "doc_id")))
 
     dictionary = parse.groupBy("phrase").agg(F.min("doc_id").alias("first"))
-    placed = cut_lineage(parse.join(dictionary, "phrase").select("doc_id", "start", "n", (F.col("doc_id") > F.col("first")).alias("again")))
+    placed = stored(parse.join(dictionary, "phrase").select("doc_id", "start", "n", (F.col("doc_id") > F.col("first")).alias("again")))
     runs = lambda rows: rows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    windows = cut_lineage(phrase_windows(known.join(runs(placed.where("not again")), "doc_id")))
+    windows = stored(phrase_windows(known.join(runs(placed.where("not again")), "doc_id")))
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    within = windows.join(first, "window").where("doc_id > first").select("doc_id", "start", F.lit(1).cast("long").alias("n"))
+    within = windows.join(first, "window").where("doc_id > first").select("doc_id", "start", F.lit(1).alias("n"))
     removed = runs(placed.where("again").select("doc_id", "start", "n").union(within))
     return without_runs(texts.join(removed, "doc_id", "left"))
 
