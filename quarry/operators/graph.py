@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from quarry.operators.sizing import fits_broadcast, keyed_size
 from quarry.sources.storage import bucketed_table, cut_lineage
 
+# Visited vertices of so many breadth-first rounds are written as one table.
+MERGED_FRONTIERS = 4
+
 # Whitespace that separates targets in a link line.
 _TARGET = r"[^ \t\n\r\f\u000b]+"
 
@@ -209,6 +212,10 @@ def one_way_neighbours(edges: DataFrame, origin: str | None = None, include_dead
     return one_way.select("a", "b")
 
 
+def _union(frontiers: list[tuple[int, DataFrame]]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (rows for _, rows in frontiers))
+
+
 def hops_to_landmarks(
     vertices: DataFrame, edges: DataFrame, landmarks: list[str], broadcast_bytes: int | None = None
 ) -> DataFrame:
@@ -217,8 +224,8 @@ def hops_to_landmarks(
     Breadth-first search backwards from the landmarks: each round follows edges into
     the current frontier, keeps vertices not reached before, and writes the new
     frontier to the shared folder.  The visited set is the union of the written
-    frontiers, so each vertex is written once however many rounds there are.  It
-    stops when no frontier is left.  The frontier is measured each round (that pass
+    frontiers; every ``MERGED_FRONTIERS`` of one age are written as one, so plans grow
+    with the logarithm of the number of rounds only.  It stops when no frontier is left.  The frontier is measured each round (that pass
     also tells whether it is empty) and broadcast to the edges only when it fits the
     broadcast limit.  The first time a frontier is larger, the edges are written once
     as a table bucketed on their target, and every large frontier is written bucketed
@@ -232,7 +239,7 @@ def hops_to_landmarks(
     frontier = cut_lineage(
         ids.join(seeds, ids["id"] == seeds["landmark"]).select("id", "landmark", F.lit(0).alias("hops"))
     )
-    frontiers = [frontier]
+    frontiers = [(0, frontier)]  # with how often each was merged
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bucketed_reverse = None
     hops = 0
@@ -249,12 +256,14 @@ def hops_to_landmarks(
                 bucketed_reverse = bucketed_table(reverse, "dst", buckets, "bfs_edges")
             followed = bucketed_reverse.join(bucketed_table(reached, "dst", buckets, "bfs_frontier"), "dst")
         step = followed.select(F.col("src").alias("id"), "landmark").distinct()
-        visited = reduce(DataFrame.unionByName, frontiers).select("id", "landmark")
+        visited = _union(frontiers).select("id", "landmark")
         fresh = step.join(visited, ["id", "landmark"], "left_anti")
         frontier = cut_lineage(fresh.select("id", "landmark", F.lit(hops).alias("hops")))
-        frontiers.append(frontier)
-    reached = reduce(DataFrame.unionByName, frontiers)
-    return reached.join(ids, "id", "left_semi").select("id", "landmark", F.col("hops").cast("int"))
+        frontiers.append((0, frontier))
+        while [age for age, _ in frontiers[-MERGED_FRONTIERS:]] == [frontiers[-1][0]] * MERGED_FRONTIERS:
+            merged = cut_lineage(_union(frontiers[-MERGED_FRONTIERS:]).coalesce(buckets))
+            frontiers[-MERGED_FRONTIERS:] = [(frontiers[-1][0] + 1, merged)]
+    return _union(frontiers).join(ids, "id", "left_semi").select("id", "landmark", F.col("hops").cast("int"))
 
 
 def far_vertices(distances: DataFrame, more_than: int = 3) -> DataFrame:

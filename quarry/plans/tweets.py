@@ -152,9 +152,10 @@ def split_late(tweets: DataFrame, max_lag_micros: int = DAY_MICROS) -> tuple[Dat
 def late_tweets(spark: SparkSession, data_dir: str, side_table: str | None = None) -> DataFrame:
     """Write tweets received over a day after posting to a side table; return that table.
 
-    The remaining rows pass on unchanged through :func:`split_late`.
+    The remaining rows pass on unchanged, as the temporary view ``on_time_tweets``.
     """
-    late, _on_time = split_late(read_tweets(spark, data_dir))
+    late, on_time = split_late(read_tweets(spark, data_dir))
+    on_time.createOrReplaceTempView("on_time_tweets")
     path = side_table or scratch_path(spark, "late_tweets")
     return quarantine(late, path)
 

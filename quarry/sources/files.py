@@ -24,16 +24,39 @@ _CSV_COMMON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# Line breaks inside text are written as an escape character and a letter, so that every
+# record is one line and several tasks can share a large file.
+_ESCAPE = "\x1b"
+_BREAK_CODES = {_ESCAPE: "e", "\n": "n", "\r": "r"}
 LOSSLESS_CSV_WRITE = {**_CSV_COMMON, "nullValue": "", "emptyValue": '""'}
 LOSSLESS_CSV_READ = {
     **_CSV_COMMON,
     "nullValue": "\u0000",
     "emptyValue": "",
-    "multiLine": "true",
     "mode": "FAILFAST",
 }
 
 
+def escape_breaks(df: DataFrame) -> DataFrame:
+    """``df`` with the line breaks in its string columns escaped, ready for the lossless dialect."""
+    return _replace_texts(df, [(char, _ESCAPE + code) for char, code in _BREAK_CODES.items()])
+
+
+def restore_breaks(df: DataFrame) -> DataFrame:
+    """The inverse of :func:`escape_breaks`."""
+    return _replace_texts(df, [(_ESCAPE + code, char) for char, code in reversed(_BREAK_CODES.items())])
+
+
+def _replace_texts(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    def replaced(name: str):
+        text = df[f"`{name}`"]
+        for old, new in pairs:
+            text = F.replace(text, F.lit(old), F.lit(new))
+        return text.alias(name)
+
+    return df.select([replaced(f.name) if isinstance(f.dataType, T.StringType) else df[f"`{f.name}`"] for f in df.schema])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -136,7 +159,8 @@ def write_csv_shards(df: DataFrame, path: str, n: int, order_by: str | None = No
     """Write exactly ``n`` CSV files in the lossless dialect, each with a header, to ``path``.
 
     With ``order_by`` the rows are range-partitioned on that column, so shard ``i`` holds
-    earlier values than shard ``i + 1``; file modification times are then set in shard
+    no later values than shard ``i + 1``; rows with one value may be spread over several
+    shards.  Where there are too few different rows, the rest are shards without rows.  File modification times are then set in shard
     order, which is the order a file stream replays them in.  Earlier contents are
     replaced only in a scratch folder this run created; any other existing folder is
     left alone and the write fails.  Returns the file paths.
@@ -147,9 +171,14 @@ def write_csv_shards(df: DataFrame, path: str, n: int, order_by: str | None = No
     if order_by is None:
         shaped = df.repartition(n)
     else:
-        shaped = df.repartitionByRange(n, F.col(order_by)).sortWithinPartitions(order_by)
+        shaped = df.repartitionByRange(n, F.col(order_by), F.xxhash64(*df.columns)).sortWithinPartitions(order_by)
     mode = "overwrite" if made_here(path) else "error"
-    shaped.write.mode(mode).options(**LOSSLESS_CSV_WRITE).csv(path)
+    escape_breaks(shaped).write.mode(mode).options(**LOSSLESS_CSV_WRITE).csv(path)
+    files = list_data_files(spark, path, ".csv")
+    # Spark writes no file for an empty partition.
+    no_rows = spark.createDataFrame([], df.schema).coalesce(1)
+    for _ in range(n - len(files)):
+        no_rows.write.mode("append").options(**LOSSLESS_CSV_WRITE).csv(path)
     files = list_data_files(spark, path, ".csv")
     if order_by is not None:
         set_modification_times(spark, files, start_ms=1_000_000_000_000)
@@ -158,7 +187,7 @@ def write_csv_shards(df: DataFrame, path: str, n: int, order_by: str | None = No
 
 def read_csv_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read shards written by :func:`write_csv_shards` with the same dialect."""
-    return spark.read.schema(schema).options(**LOSSLESS_CSV_READ).csv(path)
+    return restore_breaks(spark.read.schema(schema).options(**LOSSLESS_CSV_READ).csv(path))
 
 
 def run_sql(spark: SparkSession, text: str, args: dict | None = None, **views: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quarry.sources.files import LOSSLESS_CSV_READ
+from quarry.sources.files import LOSSLESS_CSV_READ, restore_breaks
 
 
 def stream_csv(
@@ -19,4 +19,4 @@ def stream_csv(
     reader = spark.readStream.schema(schema).options(**LOSSLESS_CSV_READ)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.csv(path)
+    return restore_breaks(reader.csv(path))

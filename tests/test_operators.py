@@ -62,6 +62,17 @@ def test_pagerank_of_no_edges(spark):
     assert graph.pagerank(edges).count() == 0
 
 
+def test_hop_plans_stay_small(spark):
+    def scans(n):
+        vertices = spark.createDataFrame([(f"v{i}",) for i in range(n)], "id string")
+        edges = spark.createDataFrame([(f"v{i + 1}", f"v{i}") for i in range(n - 1)], "src string, dst string")
+        hops = graph.hops_to_landmarks(vertices, edges, ["v0"])
+        assert {r["id"]: r["hops"] for r in hops.collect()} == {f"v{i}": i for i in range(n)}
+        return hops._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD")
+
+    assert scans(40) <= scans(10) + 4
+
+
 def _python_hops(edges, vertices, landmark):
     into = defaultdict(set)
     for s, d in edges:

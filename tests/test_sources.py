@@ -59,6 +59,7 @@ def test_csv_shards_round_trip_losslessly(spark, tmp_path):
         (5, "line\nbreak 😀", t0),
         (5, "line\nbreak 😀", t0),
         (6, "\\N back\\slash", t0),
+        (6, "\r\n\x1bn\x1b\n\x1be", t0),
     ]
     df = spark.createDataFrame(rows, schema)
     folder = str(tmp_path / "shards")
@@ -72,6 +73,32 @@ def test_csv_shards_round_trip_losslessly(spark, tmp_path):
     assert first.agg(F.max("k")).first()[0] <= last.agg(F.min("k")).first()[0]
 
 
+def test_shards_are_as_many_as_asked_for(spark):
+    from quarry.sources.storage import scratch_path
+
+    for rows in ([], [(1, "a")], [(1, str(i)) for i in range(40)]):  # none, too few, all tied
+        df = spark.createDataFrame(rows, "k long, s string")
+        path = scratch_path(spark, "shards")
+        assert len(files.write_csv_shards(df, path, 6, order_by="k")) == 6
+        assert sorted(map(tuple, files.read_csv_shards(spark, path, df.schema).collect())) == sorted(rows)
+
+
+def test_a_large_shard_is_read_by_several_tasks(spark):
+    from quarry.sources.storage import scratch_path
+
+    df = spark.range(20_000).select("id", F.lit("two\nlines").alias("s"))
+    path = scratch_path(spark, "shards")
+    files.write_csv_shards(df, path, 1)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        back = files.read_csv_shards(spark, path, df.schema)
+        assert back.select(F.spark_partition_id()).distinct().count() > 2
+        assert back.exceptAll(df).isEmpty() and back.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_write_parquet_fails_if_target_exists(spark, tmp_path):
     df = spark.createDataFrame([(1,)], "a long")
     target = str(tmp_path / "t")

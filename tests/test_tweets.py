@@ -76,6 +76,10 @@ def test_late_split_passes_rest_unchanged(spark, sf001):
     tweets = tw.read_tweets(spark, sf001)
     late, rest = tw.split_late(tweets)
     assert late.count() + rest.count() == tweets.count()
+    tw.late_tweets(spark, sf001)
+    on_time = tweets.where("timestampdiff(MICROSECOND, posted_at, received_at) <= 86400000000 or posted_at is null or received_at is null")
+    delivered = spark.table("on_time_tweets")
+    assert delivered.exceptAll(on_time).isEmpty() and on_time.exceptAll(delivered).isEmpty()
     assert late.where(F.col("lag_seconds") < 86400).count() == 0
 
 
