@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources.storage import bucketed_table, scratch_path
 
@@ -22,3 +22,12 @@ def stored_by(df: DataFrame, key: str) -> DataFrame:
     """Like ``stored``, with the rows dealt by ``key``: joins on it leave them where they lie."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return bucketed_table(df.repartition(parts, key), key, parts, "stored")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps now.
+
+    It deletes them once the driver's memory is collected, which can take half an hour in a job
+    that needs little memory there.  Until then they fill the executors' disks.
+    """
+    spark.sparkContext._jvm.System.gc()
