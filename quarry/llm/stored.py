@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources.storage import bucketed_table, scratch_path
@@ -28,6 +30,9 @@ def release_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of finished steps now.
 
     It deletes them once the driver's memory is collected, which can take half an hour in a job
-    that needs little memory there.  Until then they fill the executors' disks.
+    that needs little memory there.  Until then they fill the executors' disks.  Listeners
+    hold the last query for a moment, hence the second time.
     """
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)

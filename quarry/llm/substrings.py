@@ -37,8 +37,8 @@ PART_BYTES = 1 << 27              # bytes of text whose phrases one task receive
 CODES = mix(np.arange(1, 257, dtype=np.uint64))
 FACTOR = 0x9E3779B97F4A7C15
 
-DEALT_DDL = "part int, settled boolean, key array<long>, trigger array<int>, doc_id array<long>, start array<int>, n array<int>"
-RUNS_DDL = "doc_id long, open boolean, runs array<struct<start: int, n: int>>"
+DEALT_DDL = "part int, settled boolean, key array<long>, trigger array<int>, doc_id array<long>, start array<int>, n array<tinyint>"
+RUNS_DDL = "doc_id long, open boolean, runs array<struct<start: int, n: tinyint>>"
 
 
 def rolling(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +91,7 @@ def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
             n = np.diff(np.append(first, len(least)))
             key = mix(windows[first] * np.uint64(3) + windows[first + n - 1] + n.astype(np.uint64))
             start = inside[first] - (np.cumsum(sizes) - sizes)[row[first]]
-            yield key, least[first], ids[at + row[first]], start.astype(np.int32), n.astype(np.int32)
+            yield key, least[first], ids[at + row[first]], start.astype(np.int32), n.astype(np.int8)
 
 
 def open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -111,7 +111,7 @@ def open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
             windows = rolling(data[place + np.repeat((np.cumsum(sizes) - sizes)[row] + start, length)])[1]
             inside = np.flatnonzero(place < np.repeat(n, length))
             of = np.repeat(np.arange(len(n)), n)
-            yield (windows[inside], windows[inside], ids[at + row[of]], (start[of] + place[inside]).astype(np.int32), np.ones(len(of), np.int32))
+            yield (windows[inside], windows[inside], ids[at + row[of]], (start[of] + place[inside]).astype(np.int32), np.ones(len(of), np.int8))
 
 
 def blocks(pieces: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
@@ -225,7 +225,7 @@ def without_runs(docs: DataFrame) -> DataFrame:
                     out.append((batch.column("doc_id")[i].as_py(), len(data), 0, 0, data))
                     continue
                 change = np.zeros(len(data) + 1, np.int64)
-                start, n = runs.values.field("start").to_numpy(), runs.values.field("n").to_numpy()
+                start, n = (runs.values.field(name).to_numpy().astype(np.int64) for name in ("start", "n"))
                 np.add.at(change, np.minimum(start, len(data)), 1)
                 np.add.at(change, np.minimum(start + n - 1 + WINDOW, len(data)), -1)
                 removed = np.cumsum(change[:-1]) > 0
