@@ -130,6 +130,19 @@ def test_repeated_passage_is_found_in_both_documents(docs):
     assert {4, 5, 9, 10} <= found and 11 not in found
 
 
+def test_passages_without_long_sentences_are_found(spark):
+    rnd = random.Random(9)
+    prose = lambda n: [f"w{rnd.randint(0, 10**6)}" for _ in range(n)]
+    short = " ".join(" ".join(prose(5)) + "." for _ in range(4))
+    rows = [(0, short), (1, " ".join(prose(30)) + ".\n" + short)]
+    for i in range(2, 60, 2):
+        passage = prose(51)
+        rows += [(i + k, " ".join([*prose(rnd.randint(0, 90)), *passage, *prose(rnd.randint(0, 90))])) for k in (0, 1)]
+    found = paragraphs.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == set(range(60))
+    assert all(r["kept"] == (r["doc_id"] % 2 == 0) and r["first_doc_id"] == r["doc_id"] // 2 * 2 for r in found)
+
+
 def test_packing_is_gapless_and_tight(docs):
     rows = packing.packed_documents(docs, tokenizer_file("word_bpe_49k.json")).orderBy("sequence_id", "offset").collect()
     ends = {}
