@@ -12,6 +12,9 @@ All of it is column expressions on one row: no shuffle, whatever the size of the
 
 from __future__ import annotations
 
+import re
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +67,57 @@ FAMILIES = [
     ("cc-by", "cc by", "creative commons attribution", "commons"),
 ]
 
+
+
+def other_names() -> list[tuple[str, str, str]]:
+    """Label, name and keyword of the families' short names and other spellings."""
+    names = [
+        ("mit", "license mit", "mit"), ("mit", "mit x11 license", "mit"), ("mit", "expat license", "expat"),
+        ("apache-2", "apache license v 2", "apache"), ("apache-2", "apache license (?:v2|version2)", "apache"),
+        ("apache-2", "apache 2 license", "apache"), ("apache-2", "apache 2 0 license", "apache"), ("apache-2", "license apache 2", "apache"),
+        ("apache-2", "apache software license version 2", "apache"), ("apache", "apache license", "apache"),
+        ("bsd-2", "(?:2|two) clause bsd", "bsd"), ("bsd-2", "(?:simplified|freebsd) bsd license", "bsd"), ("bsd-2", "bsd (?:2|two) clause", "bsd"),
+        ("bsd-3", "(?:3|three) clause bsd", "bsd"), ("bsd-3", "(?:new|modified|revised) bsd license", "bsd"), ("bsd-3", "bsd (?:3|three) clause", "bsd"),
+        ("bsd", "license bsd", "bsd"), ("isc", "license isc", "isc"), ("zlib", "license zlib", "zlib"), ("zlib", "zlib libpng license", "zlib"),
+        ("gfdl", "gfdl", "gfdl"), ("mpl-2", "mozilla public license v 2", "mozilla"), ("mpl-2", "mozilla public license (?:v2|2)", "mozilla"),
+        ("mpl-2", "mpl (?:v2|2)", "mpl"), ("mpl-2", "mplv2", "mplv2"), ("epl-2", "eclipse public license v 2", "eclipse"),
+        ("epl-2", "eclipse public license (?:v2|2)", "eclipse"), ("boost-1", "boost license", "boost"),
+        ("cc0", "creativecommons org publicdomain zero", "creativecommons"), ("cc0", "creative commons zero", "commons"), ("cc-by", "cc by license", "cc"),
+    ]
+    gnu = [("gpl", "gnu general public license", {"3": "gpl-3", "2": "gpl-2"}), ("agpl", "gnu affero general public license", {"3": "agpl-3"}),
+           ("lgpl", "gnu (?:lesser|library) general public license", {"3": "lgpl-3", "2": "lgpl-2.1"})]
+    for short, title, versions in gnu:
+        for n, label in versions.items():
+            one_word = f"(?:v{n}|version{n}|{n})"
+            names += [(label, f"{title} {one_word}", "gnu"), (label, f"{title} v {n}", "gnu"), (label, f"version {n} of the {title}", "gnu"),
+                      (label, f"{title} as published by the free software foundation version {n}", "gnu"),
+                      (label, f"{title} as published by the free software foundation either version {n}", "gnu")]
+            for name in (short, f"gnu {short}"):
+                names += [(label, f"{name} (?:version|v) {n}", short), (label, f"{name} {one_word}", short), (label, f"{name}(?:v{n}|{n})", short)]
+        names += [(short, f"gnu {short}", short), (short, short, short)]
+    nc, sa, nd = ("noncommercial", "non commercial"), ("sharealike", "share alike"), ("(?:noderivs|noderivatives)", "no (?:derivs|derivatives|derivative)")
+    for label, parts in [("cc-by-nc-sa", (nc, sa)), ("cc-by-nc-nd", (nc, nd)), ("cc-by-nc", (nc,)), ("cc-by-sa", (sa,)), ("cc-by-nd", (nd,)), ("cc-by", ())]:
+        names.append((label, "creativecommons org licenses " + label[3:].replace("-", " "), "creativecommons"))
+        names += [(label, " ".join(["creative commons attribution", *spelling]), "commons") for spelling in product(*parts)]
+    return names
+
+
+# Label, keyword and a passage of licences whose texts need not name them.
+BODIES = [
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("boost-1", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("isc", "hereby", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "hereby", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms"),
+    ("bsd-3", "endorse", "may be used to endorse or promote products derived from this software"),
+    ("bsd-3", "endorse", "may not be used to endorse or promote products derived from this software"),
+    ("zlib", "liable", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "affirmer", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("artistic-1", "semblance", "the copyright holder maintains some semblance of artistic control"),
+    ("apache-2", "contributor", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+]
+
 # Level, confidence and wording around a family's SPDX identifier or title.
 GRANT = "(?:licensed|released|distributed|published|available)"
 WORDINGS = [
@@ -79,23 +133,34 @@ WORDINGS = [
 
 
 def signatures() -> list[dict]:
-    """Every wording of every family; each alternative of a pattern lies within one word."""
+    """Every wording of every name, and the bodies; each alternative of a pattern lies within one word."""
     rules = []
-    for label, spdx, title, keyword in FAMILIES:
+
+    def add(label: str, level: int, confidence: float, keyword: str, pattern: str) -> None:
+        pattern = re.sub(r"\blicense\b", "licen[sc]e", pattern)
+        width = pattern.count(" ") + 1
+        rules.append({"label": label, "level": level, "confidence": confidence, "keyword": keyword, "pattern": f"(?= {pattern} )", "width": width})
+
+    for label, spdx, title, keyword in [*FAMILIES, *((label, None, name, keyword) for label, name, keyword in other_names())]:
         for level, confidence, wording in WORDINGS:
-            pattern = wording.format(spdx=spdx, title=title)
-            rules.append({"label": label, "level": level, "confidence": confidence, "keyword": keyword if "{title}" in wording else "spdx",
-                          "pattern": f"(?= {pattern} )", "width": pattern.count(" ") + 1})
+            if spdx or "{title}" in wording:
+                add(label, level, confidence, keyword if "{title}" in wording else "spdx", wording.format(spdx=spdx, title=title))
+    for label, keyword, passage in BODIES:
+        add(label, 1, 0.95, keyword, passage)
     return rules
 
 
 SIGNATURES = signatures()
 WIDEST = max(rule["width"] for rule in SIGNATURES)
-# True wherever a phrase or signature can match: each holds one of these.
-TRACE = rf"(?i)licen[sc]e|spdx|cc0|cc[{BREAK}]+by|gnu[{BREAK}]+gpl|creative[{BREAK}]+commons"
+# True wherever a phrase or signature can match: each holds one of these.  The short name MPL
+# is only looked for as it is mostly written, since many words hold these letters.
+TRACE = (rf"(?i)licen[sc]e|spdx|cc0|cc[{BREAK}]+by|gpl|gfdl|mpl[ -]v?2|mplv2|creative[{BREAK}]*commons|clause[{BREAK}]+bsd|bsd[{BREAK}]+(?:[23]|two|three)"
+         rf"|is[{BREAK}]+hereby[{BREAK}]+granted|redistribution[{BREAK}]+and[{BREAK}]+use|endorse[{BREAK}]+or[{BREAK}]+promote"
+         rf"|held[{BREAK}]+liable|unencumbered|affirmer|semblance[{BREAK}]+of[{BREAK}]+artistic")
 
 # Each match of TRACE holds one of these, which are cheaper to look for.
-HINTS = ["licen", "spdx", "cc", "gnu", "creative"]
+HINTS = ["licen", "spdx", "cc", "gpl", "gfdl", "mpl 2", "mpl-2", "mpl v2", "mpl-v2", "mplv2", "creative", "bsd",
+         "hereby", "redistribution", "endorse", "liable", "unencumbered", "affirmer", "semblance"]
 
 
 def places(words: Column, pattern: Column) -> Column:

@@ -71,6 +71,19 @@ def test_license_labels_and_suppression(spark):
     assert (empty["n_words"], null["n_words"], null["labels"], null["score"]) == (0, 0, "", 0.0)
 
 
+def test_license_bodies_and_short_names(spark):
+    cases = {
+        "Released under the GNU GPL version 3.": "gpl-3", "It is GPLv3 software": "gpl-3", "under LGPL 2.1": "lgpl-2.1", "GPL": "gpl",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of it": "gpl-2",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "3-clause BSD": "bsd-3", "Apache 2.0 Licence": "apache-2", "MPL 2.0": "mpl-2", "see creativecommons.org/licenses/by-sa/4.0": "cc-by-sa",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa", "a simple example, indeed": "",
+    }
+    rows = licenses.scan(spark.createDataFrame([(text,) for text in cases], "text string"), ["text"]).collect()
+    assert {r["text"]: r["labels"] for r in rows} == cases
+
+
 def test_mix_meets_targets(spark):
     sizes = spark.createDataFrame([(i, ["a", "b", None][i % 3 if i % 2 else 0], i % 700) for i in range(3000)], "doc_id long, source string, size long")
     rows = mixing.mix(sizes).collect()
