@@ -1,6 +1,6 @@
 """Near-duplicate documents by bottom-k sketches of word shingles.
 
-Every two-word shingle is hashed once, and a document's sketch is its ``SKETCH`` least hashes.
+Every shingle, of two words unless asked otherwise, is hashed once, and a document's sketch is its ``SKETCH`` least hashes.
 Documents with equal sets form one class and go on as one.  Inverted lists over the retained
 hashes propose pairs.  A document only enters the lists of its rarest hashes: two sketches
 that share at least ``c`` of ``m`` hashes share one among the ``m - c + 1`` rarest of each, so
@@ -72,12 +72,12 @@ def shingle_sets(texts: pa.Array, size: int = 2) -> Iterator[np.ndarray]:
         yield np.unique(joined.view(np.int64))
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, size: int) -> DataFrame:
     """Number of shingles, a key of the whole set and the sketch of each row."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_slices(batch.column("text")):
-                sets = list(shingle_sets(texts))
+                sets = list(shingle_sets(texts, size))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(start, len(texts)), pa.array(map(len, sets), pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
@@ -86,13 +86,13 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, SKETCHES_DDL)
 
 
-def full_sets(docs: DataFrame) -> DataFrame:
+def full_sets(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, shingles): the whole set of each row."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_slices(batch.column("text")):
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, len(texts)),
-                                                  pa.array(list(shingle_sets(texts)), pa.list_(pa.int64()))], ["doc_id", "shingles"])
+                                                  pa.array(list(shingle_sets(texts, size)), pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
     return docs.mapInArrow(rows, SETS_DDL)
 
@@ -117,7 +117,7 @@ def sketch_likeness(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(union, F.array_intersect(a, b))) / F.size(union)
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets are similar enough; the sets are made from ``docs``."""
     side = lambda table, name: table.select(*(F.col(c).alias(name if c == "doc_id" else f"{c}_{name}") for c in table.columns))
     similar_size = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
@@ -127,7 +127,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     if fits_broadcast(docs.sparkSession, likely.count() * 2 * ROW_OVERHEAD_BYTES):
         ids = F.broadcast(ids)
-    sets = stored(full_sets(docs.join(ids, "doc_id", "left_semi")))
+    sets = stored(full_sets(docs.join(ids, "doc_id", "left_semi"), size))
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b").where(
         both * 100 >= (F.col("n_a") + F.col("n_b") - both) * PERCENT).select("a", "b").distinct()
@@ -166,20 +166,22 @@ def link(lists: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFra
     return parts
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 2) -> DataFrame:
     """Each row's n_shingles, component_id and whether it is kept, one document per component.
 
+    Documents are compared by their shingles of ``size`` words.
+
     ``component_id`` is the least doc_id that links reach.  Documents without words are linked
     with nothing.  Rows with one doc_id count as one document with the links of them all; rows
     without doc_id stay by themselves and are kept.
     """
-    rows = stored(sketches(docs))
+    rows = stored(sketches(docs, size))
     classes = rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     classes = stored(classes)
     lists = stored(inverted_lists(classes))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    parts = link(lists, lambda pairs: confirmed(pairs, classes, texts))
+    parts = link(lists, lambda pairs: confirmed(pairs, classes, texts, size))
     named = classes.join(parts, classes["doc_id"] == parts["id"], "left").select(
         F.col("set_key").alias("key"), F.coalesce("component", "doc_id").alias("component"))
     joined = rows.select("doc_id", "n_shingles", "set_key").join(
@@ -188,9 +190,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, size: int = 2) -> DataFrame:
     """The rows of ``docs`` that are kept, with their columns as they were."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    kept = near_duplicates(docs, size).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
 
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import (
     fingerprints, licenses, mixing, near_duplicates, packing, paragraphs, personal_data, quality, substrings, token_files)
 from quarry.llm.tokens import tokenizer_file
@@ -138,6 +139,15 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert near_duplicates.one_of_each(docs).count() == len(set(part))
 
 
+def test_pipeline_keeps_edited_versions(spark):
+    text = [f"w{i}" for i in range(100)]
+    edited = [f"new{i}" if i in (10, 30, 50, 70, 90) else w for i, w in enumerate(text)]
+    docs = spark.createDataFrame([(0, " ".join(text)), (1, " ".join(edited)), (2, " ".join(text[1:]))], "doc_id long, text string")
+    ids = lambda rows: sorted(r["doc_id"] for r in rows.collect())
+    assert ids(corpus_pipeline.near_duplicate_removal(spark, docs, "")) == [0, 1]
+    assert ids(near_duplicates.one_of_each(docs)) == [0]
+
+
 def test_repeated_passage_is_found_in_both_documents(docs):
     found = {r["doc_id"] for r in paragraphs.repeated_passages(docs).collect()}
     assert {4, 5, 9, 10} <= found and 11 not in found
