@@ -68,7 +68,8 @@ def mix(sizes: DataFrame) -> DataFrame:
 
     ``sizes`` has doc_id, source and size (words).  The result adds the source's
     ``source_size`` and ``target``, and ``taken``: words of the document in the mix, repeats
-    counted.  Sources are weighted by ``WEIGHTS`` in order of their names, a null source last.
+    counted.  ``slots`` are the places in the mix of the blocks that hold the document, in order.
+    Sources are weighted by ``WEIGHTS`` in order of their names, a null source last.
     Empty documents take nothing.  Rows with the same doc_id count as parts of one document
     when they share a source.  The result depends on the rows only, not on their partitions.
     """
@@ -90,7 +91,7 @@ def mix(sizes: DataFrame) -> DataFrame:
     slots = schedule(sources.select("number", "low", "high"), int(round(total / BLOCK_WORDS)))
     blocks = sources.select("number", F.ceil(F.col("source_size") / BLOCK_WORDS).alias("blocks"))
     used = slots.join(F.broadcast(blocks), "number").where(F.col("rank") < MAX_PASSES * F.col("blocks")).groupBy(
-        "number", (F.col("rank") % F.col("blocks")).alias("block")).count()
+        "number", (F.col("rank") % F.col("blocks")).alias("block")).agg(F.collect_list("slot").alias("slots"))
 
     shuffled = with_running_total(
         numbered.withColumn("key", F.xxhash64(F.lit(SEED), "doc_id")), ["number", "key", "doc_id"], "size", "start"
@@ -99,27 +100,32 @@ def mix(sizes: DataFrame) -> DataFrame:
     pieces = shuffled.where("size > 0").select("number", "doc_id", "start", end.alias("end"), F.explode(F.sequence(
         F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))).alias("block"))
     words = F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - F.greatest("start", F.col("block") * BLOCK_WORDS)
-    taken = pieces.join(used, ["number", "block"]).groupBy("number", "doc_id").agg(F.sum(words * F.col("count")).alias("taken"))
-    taken = taken.select(F.col("number").alias("_number"), F.col("doc_id").alias("_doc_id"), "taken")
+    taken = pieces.join(used, ["number", "block"]).groupBy("number", "doc_id").agg(
+        F.sum(words * F.size("slots")).alias("taken"), F.sort_array(F.flatten(F.collect_list("slots"))).alias("slots"))
+    taken = taken.select(F.col("number").alias("_number"), F.col("doc_id").alias("_doc_id"), "taken", "slots")
     return numbered.join(taken, (F.col("number") == F.col("_number")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left").select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+        F.coalesce("slots", F.array().cast("array<long>")).alias("slots"))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", F.size(white_words(F.col("text"))).cast("long").alias("size"))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, slot: str | None = None) -> DataFrame:
     """``docs`` as the mix has them: each row as many times as the mix takes its text, rounded.
 
-    Rows that share a doc_id and a source are repeated alike.
+    Rows that share a doc_id and a source are repeated alike.  With ``slot``, a column of that
+    name holds each row's place: in its order, every stretch has the sources in proportion.
     """
     taken = mix(document_sizes(docs)).select(
         F.col("doc_id").alias("_doc_id"), F.col("source").alias("_source"),
-        F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_copies"))
+        F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_copies"), F.col("slots").alias("_slots"))
     same = docs["doc_id"].eqNullSafe(taken["_doc_id"]) & docs["source"].eqNullSafe(taken["_source"])
+    # A document's later copies start where its blocks come round again.
+    place = F.get("_slots", F.floor(F.col("_copy") * F.size("_slots") / F.col("_copies")).cast("int"))
     return docs.join(taken.where("_copies > 0"), same).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+        "_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))).select(*docs.columns, *([place.alias(slot)] if slot else []))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,6 +96,15 @@ def test_mix_meets_targets(spark):
     assert sorted(map(str, mixing.mix(sizes.repartition(7)).collect())) == sorted(map(str, rows))
 
 
+def test_mix_in_order_has_sources_spread_evenly(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], "word " * 256) for i in range(400)], "doc_id long, source string, text string")
+    rows = mixing.mixed_documents(docs, slot="place").orderBy("place").collect()
+    assert len(rows) == mixing.mixed_documents(docs).count() and len({r["place"] for r in rows}) == len(rows)
+    share = sum(r["source"] == "a" for r in rows) / len(rows)
+    for start in range(0, len(rows) - 50, 50):
+        assert sum(r["source"] == "a" for r in rows[start:start + 50]) == pytest.approx(50 * share, abs=3)
+
+
 def test_mix_of_nothing(spark, docs):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
