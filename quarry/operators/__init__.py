@@ -1,5 +1,5 @@
 """Reusable DataFrame operators, grouped by domain, and the size checks behind broadcasts."""
 
-from quarry.operators import graph, ml, relational, sizing, spatial, text
+from quarry.operators import events, graph, ml, relational, sizing, spatial, text
 
-__all__ = ["graph", "ml", "relational", "sizing", "spatial", "text"]
+__all__ = ["events", "graph", "ml", "relational", "sizing", "spatial", "text"]

@@ -266,6 +266,66 @@ def hops_to_landmarks(
     return _union(frontiers).join(ids, "id", "left_semi").select("id", "landmark", F.col("hops").cast("int"))
 
 
+def shortest_distances(
+    vertices: DataFrame, edges: DataFrame, landmarks: list[str], broadcast_bytes: int | None = None
+) -> DataFrame:
+    """``(id, landmark, distance)``: least total ``length`` of a directed path to each landmark.
+
+    ``edges`` has ``src``, ``dst`` and a ``length`` of zero or more; of parallel edges the
+    shortest counts.  Each round follows the edges into the vertices whose distance improved in
+    the last one, so a vertex reached early over few long edges improves again when more, shorter
+    edges lead there.  It ends when nothing improves.  Only the improved vertices are joined with
+    the edges, by broadcast when their measured size allows; the edges into a busy vertex then
+    stay spread over the partitions.  Vertices that reach no landmark have no row.
+    """
+    spark = edges.sparkSession
+    ids = vertices.select("id").distinct()
+    lengths = cut_lineage(edges.groupBy("src", "dst").agg(F.min("length").alias("length")))
+    seeds = spark.createDataFrame([(lm,) for lm in landmarks], "landmark string")
+    improved = cut_lineage(ids.join(seeds, ids["id"] == seeds["landmark"]).select("id", "landmark", F.lit(0.0).alias("distance")))
+    known = improved
+    while True:
+        size, size_bytes = keyed_size(improved, "id")
+        if size == 0:
+            break
+        ends = improved.select(F.col("id").alias("dst"), "landmark", "distance")
+        if fits_broadcast(spark, size_bytes, broadcast_bytes):
+            ends = F.broadcast(ends)
+        reached = lengths.join(ends, "dst").groupBy(F.col("src").alias("id"), "landmark").agg(
+            F.min(F.col("length") + F.col("distance")).alias("distance"))
+        before = known.withColumnRenamed("distance", "before")
+        better = F.col("before").isNull() | (F.col("distance") < F.col("before"))
+        improved = cut_lineage(reached.join(before, ["id", "landmark"], "left").where(better).select("id", "landmark", "distance"))
+        known = cut_lineage(known.unionByName(improved).groupBy("id", "landmark").agg(F.min("distance").alias("distance")))
+    return known.join(ids, "id", "left_semi")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(id, component)`` of every end of the undirected ``links`` ``(a, b)``; the least id names a component.
+
+    Each round every vertex points its greater neighbours, then its smaller ones, at the least
+    vertex it knows, which turns a component of any shape into a star in about log(size)
+    rounds.  Links from a vertex to itself count only as ends.
+    """
+    ends = links.select(F.explode(F.array("a", "b")).alias("id"))
+    edges = cut_lineage(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+
+    def state(table: DataFrame) -> tuple:
+        return tuple(table.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+    before, now = None, state(edges)
+    while now != before:
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        greater = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v").distinct()
+        least = greater.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = greater.join(least, "u").select("u", "v", "m")
+        edges = cut_lineage(smaller.select("u", F.col("m").alias("v")).union(
+            smaller.select(F.col("v").alias("u"), F.col("m").alias("v"))).where("u > v").distinct())
+        before, now = now, state(edges)
+    return ends.distinct().join(edges.withColumnRenamed("u", "id"), "id", "left").select("id", F.coalesce("v", "id").alias("component"))
+
+
 def far_vertices(distances: DataFrame, more_than: int = 3) -> DataFrame:
     """Vertices whose hop count exceeds ``more_than``."""
     return distances.where(F.col("hops") > more_than).select("id", "hops")

@@ -8,7 +8,9 @@ parameters and metrics come back.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -182,6 +184,58 @@ def roc_auc(scored: DataFrame, label: str, score_col: str) -> float:
     return float(evaluator.evaluate(scored.select(F.col(score_col).cast("double"), F.col(label).cast("double"))))
 
 
+def fold_of(key: str, folds: int) -> F.Column:
+    """A row's fold from the first 8 hex digits of the MD5 of its key, whatever the partitioning."""
+    return (F.conv(F.substring(F.md5(F.col(key).cast("string")), 1, 8), 16, 10).cast("long") % folds).cast("int")
+
+
+def cross_validated_auc(
+    rows: DataFrame, label: str, fold: str, candidates: dict[str, dict], parallelism: int = 4, **fit
+) -> dict[str, float | None]:
+    """Mean ROC AUC over the folds of each candidate classifier, fitted on all other folds.
+
+    ``candidates`` maps a name to what :func:`fit_classifier` takes besides ``fit``.  A fold is
+    left out where it, or the rest, holds one class only; without any fold the mean is None.
+    Fits are independent jobs, ``parallelism`` of them at a time.
+    """
+    counts = {r[fold]: (r["n"], r["ones"]) for r in rows.groupBy(fold).agg(
+        F.count("*").alias("n"), F.count_if(F.col(label) == 1).alias("ones")).collect()}
+    n, ones = (sum(c) for c in zip(*counts.values())) if counts else (0, 0)
+    usable = [f for f, (k, k_ones) in sorted(counts.items()) if 0 < k_ones < k and 0 < ones - k_ones < n - k]
+
+    def auc(task: tuple[str, int]) -> float:
+        name, held_out = task
+        model = fit_classifier(rows.where(F.col(fold) != held_out), label, **candidates[name], **fit)
+        return roc_auc(score(model, rows.where(F.col(fold) == held_out), [label], positive_probability=True), label, "probability")
+
+    tasks = [(name, f) for name in candidates for f in usable]
+    with ThreadPool(parallelism) as pool:
+        found = pool.map(inheritable_thread_target(rows.sparkSession)(auc), tasks)
+    by_name = {name: [a for (other, _), a in zip(tasks, found) if other == name] for name in candidates}
+    return {name: sum(aucs) / len(aucs) if aucs else None for name, aucs in by_name.items()}
+
+
+def mean_shifts(rows: DataFrame, base: F.Column, features: Sequence[str]) -> DataFrame:
+    """How far each feature's mean lies from its mean in the ``base`` rows, in their standard deviations.
+
+    ``(feature, base_n, base_missing, base_mean, other_n, other_missing, other_mean, shift)``, one
+    row per feature from a single pass over the data.  ``shift`` is NULL where a mean is
+    missing or the base values don't vary.
+    """
+    parts = []
+    for name in features:
+        value = F.col(name).cast("double")
+        of = lambda part: F.when(part, value)
+        parts.append(F.struct(
+            F.lit(name).alias("feature"),
+            F.count(of(base)).alias("base_n"), F.count_if(base & value.isNull()).alias("base_missing"), F.avg(of(base)).alias("base_mean"),
+            F.count(of(~base)).alias("other_n"), F.count_if(~base & value.isNull()).alias("other_missing"), F.avg(of(~base)).alias("other_mean"),
+            F.stddev_samp(of(base)).alias("spread")))
+    spread = F.when(F.col("spread") > 0, F.col("spread"))
+    return rows.agg(F.array(*parts).alias("all")).select(F.inline("all")).withColumn(
+        "shift", (F.col("other_mean") - F.col("base_mean")) / spread).drop("spread")
+
+
 def rmse(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
     """One row ``rmse``: sqrt(mean((label - prediction)^2))."""
     err = F.col(label) - F.col(prediction)

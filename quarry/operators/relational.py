@@ -218,3 +218,20 @@ def explode_map(df: DataFrame, col: str, key: str = "key", value: str = "value")
 def tag_rows(dfs: Iterable[tuple[str, DataFrame]], name: str) -> DataFrame:
     """Union DataFrames of one schema, each labelled in column ``name``."""
     return union_all(*(df.withColumn(name, F.lit(label)) for label, df in dfs))
+
+
+def join_losses(rows: DataFrame, sides: dict[str, tuple[DataFrame, str]], out: str = "missing", several: str = "both") -> DataFrame:
+    """The ``rows`` that an inner join with all ``sides`` would lose, each as often as it occurs.
+
+    ``sides`` maps a name to a table and the key column that it shares with ``rows``.  Column
+    ``out`` names the side that lacks the row's key, or is ``several`` if more than one does.  A
+    NULL key matches nothing.
+    """
+    lacks = []
+    for name, (table, key) in sides.items():
+        known = table.select(F.col(key).alias(f"_{name}")).where(F.col(f"_{name}").isNotNull()).distinct()
+        rows = rows.join(known, F.col(key) == F.col(f"_{name}"), "left")
+        lacks.append(F.when(F.col(f"_{name}").isNull(), F.lit(name)))
+    found = F.array_compact(F.array(*lacks))
+    return rows.withColumn(out, F.when(F.size(found) > 1, F.lit(several)).otherwise(F.get(found, F.lit(0)))).where(
+        F.col(out).isNotNull()).drop(*(f"_{name}" for name in sides))

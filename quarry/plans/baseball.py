@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import is_whole_number_text
 from quarry.operators import relational
-from quarry.sources.files import read_parquet, read_table, run_sql, write_parquet
+from quarry.sources.files import csv_round_trip, read_lines, read_parquet, read_quoted_records, read_table, run_sql, write_parquet
 from quarry.sources.storage import scratch_path
 
 # Positions of the fields the height jobs use in the player master file.
 PLAYER_FIELDS = {0: "player_id", 4: "birth_country", 5: "birth_state", 17: "height"}
 
+# Fields of the typed player table.
+PLAYER_TYPES = {
+    "player_id": "string", "birth_year": "bigint", "birth_country": "string", "birth_state": "string", "name_first": "string",
+    "name_last": "string", "weight": "bigint", "height": "bigint", "bats": "string", "throws": "string", "debut": "date", "final_game": "date",
+}
+# What a value of each type looks like as text.
+WRITTEN_AS = {"bigint": r"^-?[0-9]+\z", "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"}
+
+# How raw files are delivered: every field quoted, nothing trimmed.
+RAW_CSV = {"header": "true", "quoteAll": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 STATE_COUNT_QUERY = "SELECT COUNT(player_id) AS n FROM player_heights WHERE birth_state = :state"
 COUNTRY_MEAN_QUERY = """
 SELECT birth_country, AVG(height) AS avg_ht FROM player_heights
@@ -31,6 +44,34 @@ def player_heights(spark: SparkSession, data_dir: str, view: str = "player_heigh
     return typed
 
 
+def typed_players(spark: SparkSession, folder: str) -> DataFrame:
+    """The player table from raw text files that each begin with the same header line.
+
+    Text is kept exactly, an empty one becomes NULL (but for the id).  So does a number or date
+    that isn't written as one; its row stays.
+    """
+    header = read_lines(spark, folder).first()[0]
+    names = next(csv.reader([header]))
+    # A break inside a field belongs to the record, so records are split into fields only now.
+    parsed = read_quoted_records(spark, folder).where(F.col("value") != header).select(
+        F.from_csv("value", ", ".join(f"`{name}` string" for name in names), {"escape": '"', "multiLine": "true"}).alias("r"))
+
+    def typed(name: str, kind: str):
+        text = F.col(f"r.{name}")
+        if name == "player_id":
+            return F.coalesce(text, F.lit(""))
+        return F.when(text.rlike(WRITTEN_AS[kind]), text.try_cast(kind)) if kind in WRITTEN_AS else F.when(text != "", text)
+
+    return parsed.select([typed(name, kind).alias(name) for name, kind in PLAYER_TYPES.items()])
+
+
+def player_master_intake(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
+    """Deliver the player master file as ``files`` text files with headers, and load them into one typed table."""
+    folder = scratch_path(spark, "player_master")
+    read_table(spark, data_dir, "players").repartition(files).write.options(**RAW_CSV).csv(folder)
+    return typed_players(spark, folder)
+
+
 def state_player_count(spark: SparkSession, data_dir: str, state: str = "CO") -> DataFrame:
     """Complete player records born in ``state``, counted in SQL."""
     return run_sql(spark, STATE_COUNT_QUERY, {"state": state}, player_heights=player_heights(spark, data_dir))
@@ -80,6 +121,17 @@ def allstar_players_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.orderBy(F.desc("n_players"), F.asc("team_name"))
 
 
+def allstar_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-star appearances that the roster join loses, and whether a player, a team or both are missing.
+
+    The tables come as CSV files, all columns as text: ids match only if they are written alike.
+    """
+    games, players, teams = (
+        csv_round_trip(read_table(spark, data_dir, name), scratch_path(spark, name)) for name in ("allstar_games", "players", "teams"))
+    lost = relational.join_losses(games, {"player": (players, "player_id"), "team": (teams, "team_id")})
+    return lost.select("player_id", "year_id", "team_id", "missing")
+
+
 # ---------------------------------------------------------------- SQL stating each result (run by DuckDB in tests)
 
 PLAYER_HEIGHTS_SQL = """
@@ -111,3 +163,23 @@ ALLSTAR_PLAYERS_PER_TEAM_SQL = f"""
 SELECT team_name, count(DISTINCT player_id)::BIGINT AS n_players FROM ({ALLSTAR_ROSTER_JOIN_SQL})
 GROUP BY team_name ORDER BY n_players DESC, team_name
 """
+
+PLAYER_MASTER_INTAKE_SQL = r"""
+SELECT player_id,
+       CASE WHEN regexp_full_match(birth_year, '-?[0-9]+') THEN TRY_CAST(birth_year AS BIGINT) END AS birth_year,
+       nullif(birth_country, '') AS birth_country, nullif(birth_state, '') AS birth_state,
+       nullif(name_first, '') AS name_first, nullif(name_last, '') AS name_last,
+       CASE WHEN regexp_full_match(weight, '-?[0-9]+') THEN TRY_CAST(weight AS BIGINT) END AS weight,
+       CASE WHEN regexp_full_match(height, '-?[0-9]+') THEN TRY_CAST(height AS BIGINT) END AS height,
+       nullif(bats, '') AS bats, nullif(throws, '') AS throws,
+       CASE WHEN regexp_full_match(debut, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(debut AS DATE) END AS debut,
+       CASE WHEN regexp_full_match(final_game, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(final_game AS DATE) END AS final_game
+FROM players
+"""
+
+ALLSTAR_JOIN_LOSSES_SQL = """
+WITH g AS (SELECT player_id, year_id, team_id, player_id IN (SELECT player_id FROM players) AS p,
+                  team_id IN (SELECT team_id FROM teams) AS t FROM allstar_games)
+SELECT player_id, year_id, team_id, CASE WHEN p THEN 'team' WHEN t THEN 'player' ELSE 'both' END AS missing
+FROM g WHERE NOT (p AND t)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.geometry import great_circle_km
 from quarry.functions.parsing import DECIMAL_PATTERN, WHOLE_NUMBER_PATTERN, csv_field_count
 from quarry.operators import graph, relational
 from quarry.plans.sqlgen import pagerank_sql
@@ -157,6 +158,20 @@ def far_from_hub(spark: SparkSession, data_dir: str, landmark: str = HUB, more_t
     return graph.far_vertices(hops_to_hub(spark, data_dir, landmark), more_than)
 
 
+def hub_flight_distances(spark: SparkSession, data_dir: str, landmark: str = HUB) -> DataFrame:
+    """Shortest total flying distance from each home airport to ``landmark`` over home routes, in km.
+
+    If several home airports share a code, the one with the least id, latitude and longitude
+    tells where it lies.
+    """
+    home = valid_airports(spark, data_dir).where((F.col("country") == HOME_COUNTRY) & F.col("code").isNotNull())
+    places = home.groupBy(F.col("code").alias("id")).agg(F.min(F.struct("airport_id", "latitude", "longitude")).alias("at"))
+    end = lambda name: places.select(F.col("id").alias(name), F.col("at.latitude").alias(f"{name}_lat"), F.col("at.longitude").alias(f"{name}_lon"))
+    length = great_circle_km(*(F.col(c) for c in ("src_lat", "src_lon", "dst_lat", "dst_lon")))
+    edges = home_route_edges(spark, data_dir).join(end("src"), "src").join(end("dst"), "dst").select("src", "dst", length.alias("length"))
+    return graph.shortest_distances(places, edges, [landmark]).withColumnRenamed("distance", "km")
+
+
 def route_pagerank(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Undamped PageRank over the whole directed route network."""
     return graph.pagerank(route_edges(spark, data_dir), iterations)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.temporal import wall_micros
 from quarry.functions.text import UNICODE_WHITESPACE
-from quarry.operators import graph, text
+from quarry.operators import events, graph, text
 from quarry.plans.sqlgen import pagerank_sql
 from quarry.sources.files import read_csv_shards, write_csv_shards
 from quarry.sources.storage import scratch_path
@@ -138,6 +138,17 @@ def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.pair_counts(sets, "tweet_id", "tags").withColumnRenamed("n", "n_tweets")
 
 
+def author_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each author's sittings, which end after ``gap_minutes`` of silence, with their number of tweets."""
+    found = events.sessions(read_tweets(spark, data_dir), "name", "posted_at", "tweet_id", gap_minutes)
+    return found.withColumnRenamed("n", "n_tweets")
+
+
+def hashtag_bursts(spark: SparkSession, data_dir: str, at_least: int = 10, factor: int = 5, hours: int = 24) -> DataFrame:
+    """Hours in which a hashtag is used far more than over the day before."""
+    return events.bursts(tweet_hashtag_rows(spark, data_dir), "posted_at", "hashtag", at_least, factor, hours)
+
+
 def split_late(tweets: DataFrame, max_lag_micros: int = DAY_MICROS) -> tuple[DataFrame, DataFrame]:
     """``(late, on_time)``: rows received more than ``max_lag`` after posting, and the rest."""
     # Differences of wall-clock microseconds: exact whatever the session time zone.
@@ -258,3 +269,18 @@ WHERE rn = 1
 """
 
 TWEET_SHARD_STAGING_SQL = "SELECT * FROM tweets"
+
+AUTHOR_SESSIONS_SQL = """
+WITH o AS (SELECT name, posted_at, tweet_id, lag(posted_at) OVER (PARTITION BY name ORDER BY posted_at) AS before FROM tweets),
+s AS (SELECT *, sum(CASE WHEN posted_at < before + INTERVAL 30 MINUTES THEN 0 ELSE 1 END)
+                OVER (PARTITION BY name ORDER BY posted_at ROWS UNBOUNDED PRECEDING) AS nr FROM o)
+SELECT name, min(posted_at) AS session_start, max(posted_at) AS session_end, count(DISTINCT tweet_id)::BIGINT AS n_tweets
+FROM s GROUP BY name, nr
+"""
+
+HASHTAG_BURSTS_SQL = f"""
+WITH h AS (SELECT date_trunc('hour', posted_at) AS hour_start, hashtag, count(*) AS n FROM ({TWEET_HASHTAG_ROWS_SQL}) GROUP BY ALL),
+b AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY hashtag ORDER BY hour_start
+                         RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0)::BIGINT AS n_before FROM h)
+SELECT hour_start, hashtag, n, n_before FROM b WHERE n >= 10 AND n * 24 > 5 * n_before
+"""

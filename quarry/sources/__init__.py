@@ -3,6 +3,7 @@
 from quarry.sources.files import (
     LOSSLESS_CSV_READ,
     LOSSLESS_CSV_WRITE,
+    csv_round_trip,
     from_values,
     parse_delimited,
     read_csv_drop_malformed,
@@ -11,6 +12,7 @@ from quarry.sources.files import (
     read_csv_typed,
     read_lines,
     read_parquet,
+    read_quoted_records,
     read_table,
     run_sql,
     write_csv_shards,
@@ -22,6 +24,7 @@ __all__ = [
     "bucketed_table",
     "LOSSLESS_CSV_READ",
     "LOSSLESS_CSV_WRITE",
+    "csv_round_trip",
     "cut_lineage",
     "from_values",
     "parse_delimited",
@@ -31,6 +34,7 @@ __all__ = [
     "read_csv_typed",
     "read_lines",
     "read_parquet",
+    "read_quoted_records",
     "read_table",
     "run_sql",
     "scratch_path",

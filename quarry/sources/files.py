@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,6 +69,42 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(list(paths))
 
 
+def read_quoted_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """CSV files as text, one record per row in column ``value``, rebuilt from their lines.
+
+    A quoted field may hold line breaks, so a record can run over several lines.  A line with an
+    odd number of quotes opens such a record or closes it.  Counting these lines through each
+    file tells which lines belong together.  They are counted per part of a file, as parts are
+    read by different tasks; parts without any are passed on as they are, without a shuffle.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\n").text([paths] if isinstance(paths, str) else list(paths)).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("at"), (quotes % 2).alias("odd"))
+    earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file", "part").agg(F.sum("odd").alias("odd_lines")).withColumn(
+        "odd_before", F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0)))
+    known = lines.join(parts, ["file", "part"])
+    plain = (F.col("odd_lines") == 0) & (F.col("odd_before") % 2 == 0)
+    above = Window.partitionBy("file", "part").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    counted = known.where(~plain).withColumn("before", F.col("odd_before") + F.coalesce(F.sum("odd").over(above), F.lit(0)))
+    broken = (F.col("before") % 2 == 1) | (F.col("odd") == 1)
+    rejoined = counted.where(broken).groupBy("file", F.floor(F.col("before") / 2)).agg(
+        F.array_sort(F.collect_list(F.struct("part", "at", "value"))).alias("lines")).select(
+        F.array_join(F.transform("lines", lambda line: line["value"]), "\n").alias("value"))
+    records = known.where(plain).select("value").union(counted.where(~broken).select("value")).union(rejoined)
+    return records.select(F.regexp_replace("value", "\\r\\z", "").alias("value"))
+
+
+def csv_round_trip(df: DataFrame, path: str, infer_types: bool = False) -> DataFrame:
+    """``df`` written to the new folder ``path`` as CSV with headers, and read back.
+
+    Columns come back as strings, exactly as they were, or with types found from the data.
+    """
+    escape_breaks(df).write.options(**LOSSLESS_CSV_WRITE).csv(path)
+    return restore_breaks(df.sparkSession.read.options(**LOSSLESS_CSV_READ, inferSchema=infer_types).csv(path))
+
+
 def read_csv_inferred(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """CSV with a header and types inferred by an extra pass over the data."""
     return spark.read.csv(path, header=True, inferSchema=True)

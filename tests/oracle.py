@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -31,6 +32,8 @@ def _norm(value, digits):
         return _norm(value.tolist(), digits)
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
+    if type(value) is datetime.date:  # DuckDB hands dates over as timestamps
+        return datetime.datetime.combine(value, datetime.time())
     return value
 
 
