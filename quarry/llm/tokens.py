@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,9 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20       # of text held as words at once
 MAX_WORDS = 500_000         # kept with their ids; then the memory starts anew
 # Letters that lower-casing and Unicode composition leave single and that form one word.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# ASCII punctuation; an apostrophe may belong to a word.
+MARKS = string.punctuation.replace("'", "")
+PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def tokenizer_file(name: str) -> str:
@@ -40,34 +44,43 @@ class Encoder:
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.plain: dict[str, list[int]] = {}
+        self.plain: dict[str, tuple[int, ...]] = {}
         self.starts, self.lengths, self.n_words = np.zeros(1024, np.int64), np.zeros(1024, np.int64), 0
         self.ids, self.n_ids = np.zeros(4096, np.uint32), 0
 
-    def ids_of(self, word: str) -> list[int]:
-        parts = PLAIN.fullmatch(word) if self.fold_case else None
-        if not parts:
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        ids = []
-        for part in (parts[1].lower(), parts[2]):
-            if part and (found := self.plain.get(part)) is None:
-                text = part if part.isascii() else self.to_bytes(part)[0][0]
-                found = self.plain[part] = [token.id for token in self.model.tokenize(text)]
-            ids += found if part else []
-        return ids
-
-    def learn(self, word: str) -> int:
-        ids = self.ids_of(word)
-        if self.n_words == len(self.starts):
-            self.starts, self.lengths = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.lengths))
-        while self.n_ids + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.starts[self.n_words], self.lengths[self.n_words] = self.n_ids, len(ids)
-        self.ids[self.n_ids:self.n_ids + len(ids)] = ids
-        self.n_ids += len(ids)
-        self.number[word] = self.n_words
-        self.n_words += 1
-        return self.n_words - 1
+    def plain_ids(self, part: str) -> tuple[int, ...]:
+        """Ids of letters in lower case, or of punctuation marks in a row."""
+        text = part if part.isascii() else self.to_bytes(part)[0][0]
+        # Python's memory collection passes over tuples of numbers, but not over lists.
+        found = self.plain[part] = tuple([token.id for token in self.model.tokenize(text)])
+        return found
+
+    def ids_of(self, word: str) -> tuple[int, ...]:
+        letters = word.rstrip(MARKS)
+        mark = word[len(letters):]
+        # Of the letters outside ASCII only some are plain.
+        if not (self.fold_case and letters.isalpha() and (letters.isascii() or PLAIN.fullmatch(letters))):
+            return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        letters = letters.lower()
+        ids = self.plain.get(letters) or self.plain_ids(letters)
+        return ids + (self.plain.get(mark) or self.plain_ids(mark)) if mark else ids
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new ``words``."""
+        found = [self.ids_of(word) for word in words]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        ends = self.n_ids + np.cumsum(lengths)
+        total = int(ends[-1])
+        if self.n_words + len(words) > len(self.starts):
+            more = np.zeros(self.n_words + len(words), np.int64)
+            self.starts, self.lengths = np.concatenate([self.starts, more]), np.concatenate([self.lengths, more])
+        if total > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(total, np.uint32)])
+        new = slice(self.n_words, self.n_words + len(words))
+        self.starts[new], self.lengths[new] = ends - lengths, lengths
+        self.ids[self.n_ids:total] = np.fromiter(chain.from_iterable(found), np.uint32, total - self.n_ids)
+        self.number.update(zip(words, range(self.n_words, new.stop)))
+        self.n_words, self.n_ids = new.stop, total
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has; a null text has none."""
@@ -76,12 +89,16 @@ class Encoder:
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         per_text = np.diff(words.offsets.to_numpy())
         coded = words.flatten().dictionary_encode()
-        known = self.number
-        numbers = np.fromiter((known[w] if w in known else self.learn(w) for w in coded.dictionary.to_pylist()), np.int64, len(coded.dictionary))
+        distinct = coded.dictionary.to_pylist()
+        if new := [word for word in distinct if word not in self.number]:
+            self.learn(new)
+        numbers = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))
         which = numbers[coded.indices.to_numpy()] if len(coded) else np.zeros(0, np.int64)
         lengths = self.lengths[which]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(self.starts[which] - ends[:-1], lengths) + np.arange(ends[-1])]
+        places = np.repeat(self.starts[which] - ends[:-1], lengths)
+        places += np.arange(ends[-1])
+        ids = self.ids[places]
         bounds = np.concatenate([[0], np.cumsum(per_text)])
         return ids, np.diff(ends[bounds])
 
