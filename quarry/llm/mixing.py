@@ -1,10 +1,12 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-Every source's documents are shuffled, laid end to end and cut into blocks of equal length.
-The mix is a row of slots.  Slot ``i`` belongs to the source into whose share of [0, 1) the
-point ``frac(i * golden ratio)`` falls, so that every stretch of the mix, however short, has
-the sources in nearly the target proportions.  The r-th slot of a source takes its r-th block;
-a source that runs out starts over, and no block is taken more than ``MAX_PASSES`` times.
+The mix is a row of slots of about ``BLOCK_WORDS`` words.  Slot ``i`` belongs to the source into
+whose share of [0, 1) the point ``frac(i * golden ratio)`` falls, so that every stretch of the
+mix, however short, has the sources in nearly the target proportions.  A source too small to
+own a point gets one slot.  Every source's documents are shuffled and laid end to end, and over
+again until its target is reached, ``MAX_PASSES`` times at most.  That row of words is cut into
+blocks of equal length, as many as the source has slots, and the r-th slot takes the r-th block.
+So each source gives its target to the word.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.llm.columns import read_documents, white_words
 from quarry.llm.ordered import with_running_total
 from quarry.llm.stored import stored
+from quarry.operators.sizing import ROW_OVERHEAD_BYTES, fits_broadcast
 
 GOLDEN = 0.6180339887498949
 BLOCK_WORDS = 256
@@ -47,20 +50,29 @@ def schedule(shares: DataFrame, slots: int) -> DataFrame:
     """Rows (slot, number, rank): which source has each slot, and which of its slots it is.
 
     ``shares`` has a row per source: its ``number``, and ``low`` and ``high`` of its interval.
+    Slots are numbered in the order of the mix, with gaps.
     """
     spark = shares.sparkSession
+    held = shares.where("high > low")
+    count = held.count()
+    small = F.broadcast if fits_broadcast(spark, count * 3 * ROW_OVERHEAD_BYTES) else lambda table: table
     points = spark.range(slots).select(F.col("id").alias("slot"), (F.col("id") * GOLDEN % 1.0).alias("point"))
-    # Intervals are matched through a grid of hundredths, so that this is an equi-join.
-    cell = lambda x: F.floor(x * 100)
-    grid = shares.where("high > low").withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))))
-    owned = points.withColumn("cell", cell(F.col("point"))).join(F.broadcast(grid), "cell").where(
-        "point >= low and point < high").select("slot", "number", F.floor(F.col("slot") / SLOT_RUN).alias("run"))
-    runs = owned.groupBy("number", "run").count()
+    # Intervals are matched through a grid, so that this is an equi-join.
+    cell = lambda x: F.floor(x * max(100, count))
+    grid = held.withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))))
+    stride = count + 2
+    owned = points.withColumn("cell", cell(F.col("point"))).join(small(grid), "cell").where("point >= low and point < high").select(
+        (F.col("slot") * stride).alias("slot"), "number", F.floor(F.col("slot") / SLOT_RUN).alias("run"))
+    runs = stored(owned.groupBy("number", "run").count())
     earlier = Window.partitionBy("number").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.select("number", "run", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset"))
     place = F.row_number().over(Window.partitionBy("number", "run").orderBy("slot"))
-    return owned.withColumn("place", place).join(offsets, ["number", "run"]).select(
+    ranked = owned.withColumn("place", place).join(offsets, ["number", "run"]).select(
         "slot", "number", (F.col("offset") + F.col("place") - 1).alias("rank"))
+    # The others' slots lie between those above, spread like the points.
+    other = held.join(runs.select("number").distinct(), "number", "left_anti").withColumn("nth", F.row_number().over(Window.orderBy("number")))
+    return ranked.union(other.select(
+        (F.floor(F.col("nth") * GOLDEN % 1.0 * slots) * stride + F.col("nth")).alias("slot"), "number", F.lit(0).cast("long").alias("rank")))
 
 
 def mix(sizes: DataFrame) -> DataFrame:
@@ -88,24 +100,34 @@ def mix(sizes: DataFrame) -> DataFrame:
                          F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
     total = sources.agg(F.sum("target")).first()[0] or 0
-    slots = schedule(sources.select("number", "low", "high"), int(round(total / BLOCK_WORDS)))
-    blocks = sources.select("number", F.ceil(F.col("source_size") / BLOCK_WORDS).alias("blocks"))
-    used = slots.join(F.broadcast(blocks), "number").where(F.col("rank") < MAX_PASSES * F.col("blocks")).groupBy(
-        "number", (F.col("rank") % F.col("blocks")).alias("block")).agg(F.collect_list("slot").alias("slots"))
+    slots = stored(schedule(sources.select("number", "low", "high"), int(round(total / BLOCK_WORDS))))
+    # The first ``longer`` blocks of a source have one word more than the others.
+    words, count = F.round("target").cast("long"), F.least("slots", F.round("target").cast("long"))
+    blocks = slots.groupBy("number").agg(F.count("*").alias("slots")).join(sources.select("number", "target"), "number").where(words > 0).select(
+        "number", words.alias("words"), F.floor(words / count).alias("length"), (words % count).alias("longer"))
 
     shuffled = with_running_total(
         numbered.withColumn("key", F.xxhash64(F.lit(SEED), "doc_id")), ["number", "key", "doc_id"], "size", "start"
     ).withColumn("start", F.col("start") - F.col("source_start"))
-    end = F.col("start") + F.col("size")
-    pieces = shuffled.where("size > 0").select("number", "doc_id", "start", end.alias("end"), F.explode(F.sequence(
-        F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))).alias("block"))
-    words = F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - F.greatest("start", F.col("block") * BLOCK_WORDS)
-    taken = pieces.join(used, ["number", "block"]).groupBy("number", "doc_id").agg(
-        F.sum(words * F.size("slots")).alias("taken"), F.sort_array(F.flatten(F.collect_list("slots"))).alias("slots"))
+    passes = shuffled.where("size > 0").join(blocks, "number").select(
+        "number", "doc_id", "size", "words", "length", "longer",
+        F.explode(F.array(*[F.col("start") + n * F.col("source_size") for n in range(MAX_PASSES)])).alias("start")).where(
+        "start < words").withColumn("end", F.least(F.col("start") + F.col("size"), "words"))
+    longer, length = F.col("longer"), F.col("length")
+    block_of = lambda word: F.when(word < longer * (length + 1), F.floor(word / (length + 1))).otherwise(
+        longer + F.floor((word - longer * (length + 1)) / length))
+    first_word = lambda block: block * length + F.least(block, longer)
+    pieces = passes.withColumn("rank", F.explode(F.sequence(block_of(F.col("start")), block_of(F.col("end") - 1))))
+    begin = F.greatest("start", first_word(F.col("rank")))
+    inside = F.least("end", first_word(F.col("rank") + 1)) - begin
+    # Where in its slot a document begins, as a fraction, tells it from others there.
+    within = (begin - first_word(F.col("rank"))) / (length + 1)
+    taken = pieces.select("number", "doc_id", "rank", inside.alias("words"), within.alias("within")).join(slots, ["number", "rank"]).groupBy(
+        "number", "doc_id").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.col("slot") + F.col("within"))).alias("slots"))
     taken = taken.select(F.col("number").alias("_number"), F.col("doc_id").alias("_doc_id"), "taken", "slots")
     return numbered.join(taken, (F.col("number") == F.col("_number")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left").select(
         "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
-        F.coalesce("slots", F.array().cast("array<long>")).alias("slots"))
+        F.coalesce("slots", F.array().cast("array<double>")).alias("slots"))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -119,13 +141,15 @@ def mixed_documents(docs: DataFrame, slot: str | None = None) -> DataFrame:
     name holds each row's place: in its order, every stretch has the sources in proportion.
     """
     taken = mix(document_sizes(docs)).select(
-        F.col("doc_id").alias("_doc_id"), F.col("source").alias("_source"),
-        F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_copies"), F.col("slots").alias("_slots"))
-    same = docs["doc_id"].eqNullSafe(taken["_doc_id"]) & docs["source"].eqNullSafe(taken["_source"])
+        F.col("doc_id").alias("of"), F.col("source").alias("from"),
+        F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("copies"), "slots")
+    # Packed, so that no column of ``docs`` clashes with those here.
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    same = rows["doc_id"].eqNullSafe(taken["of"]) & rows["source"].eqNullSafe(taken["from"])
     # A document's later copies start where its blocks come round again.
-    place = F.get("_slots", F.floor(F.col("_copy") * F.size("_slots") / F.col("_copies")).cast("int"))
-    return docs.join(taken.where("_copies > 0"), same).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))).select(*docs.columns, *([place.alias(slot)] if slot else []))
+    place = F.get("slots", F.floor(F.col("copy") * F.size("slots") / F.col("copies")).cast("int"))
+    return rows.join(taken.where("copies > 0"), same).withColumn(
+        "copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).select("row.*", *([place.alias(slot)] if slot else []))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

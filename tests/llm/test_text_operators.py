@@ -105,6 +105,38 @@ def test_mix_in_order_has_sources_spread_evenly(spark):
         assert sum(r["source"] == "a" for r in rows[start:start + 50]) == pytest.approx(50 * share, abs=3)
 
 
+def reshared_targets(sizes):
+    """Targets by handing what is above a source's limit to the others until none is above."""
+    weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    total, full = 1.5 * sum(sizes.values()), set()
+    while True:
+        left, open_weight = total - sum(2 * sizes[s] for s in full), sum(w for s, w in weights.items() if s not in full)
+        above = {s for s in sizes if s not in full and left * weights[s] / open_weight > 2 * sizes[s]}
+        if not above:
+            return {s: 2 * sizes[s] if s in full else left * weights[s] / open_weight for s in sizes}
+        full |= above
+
+
+def test_small_sources_get_their_targets(spark):
+    # One source with most words, a thousand small ones, and some with a single word or none.
+    rows = [(i, "big", 400) for i in range(300)] + [(1000 + i, f"s{i // 3}", 40) for i in range(3000)]
+    rows += [(5000, "one", 1), (5001, None, 3), (5002, "none", 0)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()
+    sizes, taken = {}, {}
+    for r in found:
+        sizes[r["source"]], taken[r["source"]] = sizes.get(r["source"], 0) + r["size"], taken.get(r["source"], 0) + r["taken"]
+        assert r["taken"] <= 2 * r["size"]
+    targets = reshared_targets(sizes)
+    assert {r["source"]: r["target"] for r in found} == pytest.approx(targets)
+    assert all(abs(taken[s] - targets[s]) <= 0.5 for s in sizes)
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a", "some words here", 7, 8)], "doc_id long, source string, text string, copies int, _copies int")
+    rows = mixing.mixed_documents(docs).collect()
+    assert {tuple(r) for r in rows} == {(1, "a", "some words here", 7, 8)} and len(rows) in (1, 2)
+
+
 def test_mix_of_nothing(spark, docs):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
