@@ -7,9 +7,10 @@ that share at least ``c`` of ``m`` hashes share one among the ``m - c + 1`` rare
 passages that thousands of documents have in common make no pairs by themselves.
 
 A list of many near copies would hold pairs without number, of which a few suffice to connect
-them.  So a list's members are first compared with one of them, its centre.  Only members
-that are still in different components are compared further.  Pairs whose sketches are too
-unlike are dropped, all others are decided by the exact Jaccard similarity of the full sets.
+them.  So a list's members are first compared with one of them, its centre, and only members
+that are still in different components are compared further: in a small group pair by pair,
+in a large one by blocks that return no more links than are needed.  Pairs whose sketches are
+too unlike are dropped, all others are decided by the exact Jaccard similarity of the full sets.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SKETCH = 48
 # each of 48 is shared with a probability of 0.8.
 SHARED = 24
 FEW = 24                # members outside a list's main component that are compared with all
+GROUP_BLOCK = 512       # members of a large group that are compared at once with as many others
+COLUMNS = 4096          # values of their sets that are counted at once
 CENTRE_ROUNDS = 4       # of lists with more; then they are compared with all as well
 
 SKETCHES_DDL = "doc_id long, n_shingles long, set_key binary, sketch array<long>"
@@ -107,7 +110,9 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
     # Hashes that no other document retains are the rarest and take the first places.
     ranked = retained.join(common, "value").withColumn("alone", F.col("m") - F.count("*").over(mine)).withColumn(
         "rank", F.row_number().over(mine.orderBy("docs", "value")))
-    rare = ranked.where(F.col("alone") + F.col("rank") <= F.col("m") - needed + 1).select("value", "doc_id")
+    # Documents with common hashes are like many others.
+    rare = ranked.withColumn("weight", F.sum("docs").over(mine)).where(
+        F.col("alone") + F.col("rank") <= F.col("m") - needed + 1).select("value", "doc_id", "weight")
     return rare.join(rare.groupBy("value").count().where("count > 1").select("value"), "value")
 
 
@@ -166,6 +171,94 @@ def link(lists: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFra
     return parts
 
 
+def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``a`` has in common with each of ``b``."""
+    shared = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    both = np.zeros((len(a), len(b)), np.float32)
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        rows, values = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+        at = np.minimum(np.searchsorted(shared, values), len(shared) - 1)
+        found = shared[at] == values
+        return rows[found], at[found]
+
+    if len(shared):
+        (rows_a, at_a), (rows_b, at_b) = places(a), places(b)
+        for start in range(0, len(shared), COLUMNS):
+            x, y = np.zeros((len(a), COLUMNS), np.float32), np.zeros((len(b), COLUMNS), np.float32)
+            for table, rows, at in ((x, rows_a, at_a), (y, rows_b, at_b)):
+                own = (at >= start) & (at < start + COLUMNS)
+                table[rows[own], at[own] - start] = 1
+            both += x @ y.T
+    return both
+
+
+def links_between(table: pa.Table) -> pa.Table:
+    """Enough links (a, b) between the rows ``outside`` and the others to join all that are similar."""
+    table = table.combine_chunks()
+    ids, parts, outside = (table.column(c).to_numpy() for c in ("doc_id", "part", "outside"))
+    values = table.column("shingles").combine_chunks()
+    flat, offsets = values.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pc.list_value_length(values).to_numpy())])
+    sets = [flat[i:j] for i, j in zip(offsets[:-1], offsets[1:])]
+    near, far, links = np.flatnonzero(~outside), np.flatnonzero(outside), []
+    if len(near) and len(far):
+        both = overlaps([sets[i] for i in far], [sets[i] for i in near])
+        sizes = np.diff(offsets)
+        similar = both * 100 >= (sizes[far][:, None] + sizes[near] - both) * PERCENT
+        labels = parts.copy()
+        for i, row in zip(far, similar):
+            others, first = np.unique(labels[near[row]], return_index=True)
+            new = others != labels[i]
+            links += [(ids[i], ids[k]) for k in near[row][first[new]]]
+            labels[np.isin(labels, others[new])] = labels[i]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def links_in_groups(groups: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Links between the different parts of each group (centre, doc_id, part, outside, n_outside, n).
+
+    Members outside a group's main part meet all members block by block, with their full sets.  A
+    task holds two blocks, however large the group, and only returns the links that it needs.
+    """
+    blocks = lambda count: F.ceil(F.col(count) / GROUP_BLOCK).cast("int")
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), blocks(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), blocks(count) - 1))
+    asking = groups.where("outside").withColumn("x", own("n_outside")).withColumn("y", every("n")).withColumn("outside", F.lit(True))
+    asked = groups.withColumn("y", own("n")).withColumn("x", every("n_outside")).withColumn("outside", F.lit(False))
+    ids = groups.select("doc_id").distinct()
+    sets = stored(full_sets(docs.join(ids, "doc_id", "left_semi"), size).groupBy("doc_id").agg(F.first("shingles").alias("shingles")))
+    return asking.unionByName(asked).select("centre", "x", "y", "doc_id", "part", "outside").join(sets, "doc_id").groupBy(
+        "centre", "x", "y").applyInArrow(links_between, "a long, b long")
+
+
+def components(lists: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """(id, component) of all documents that similarity connects to others.
+
+    ``lists`` (value, doc_id, weight) has every similar pair in a list.  Each list has a centre, the
+    document most like others, and lists with one centre are one group.  Members are compared
+    with their centre first, which connects most of a group of copies.  Only members that are
+    still apart are compared further: with all others in a small group, by blocks in a large one.
+    """
+    centres = lists.groupBy("value").agg(F.max(F.struct("weight", F.bitwise_not("doc_id").alias("least"))).alias("best")).select(
+        "value", F.bitwise_not("best.least").alias("centre"))
+    members = stored(lists.join(centres, "value").select("centre", "doc_id").distinct())
+    confirm = lambda pairs: stored(confirmed(pairs, classes, docs, size))
+    found = confirm(members.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")))
+    parts = stored(connected_components(found))
+    labelled = members.join(parts, members["doc_id"] == parts["id"], "left").select("centre", "doc_id", F.coalesce("component", "doc_id").alias("part"))
+    sizes = labelled.groupBy("centre", "part").agg(F.count("*").alias("size"))
+    whole = sizes.groupBy("centre").agg(F.max(F.struct("size", "part")).alias("main"), F.sum("size").alias("n"), F.count("*").alias("parts"))
+    apart = stored(labelled.join(whole.where("parts > 1"), "centre").select(
+        "centre", "doc_id", "part", (F.col("part") != F.col("main.part")).alias("outside"), (F.col("n") - F.col("main.size")).alias("n_outside"), "n"))
+    few = apart.where(F.col("n") <= FEW)
+    side = lambda rows, name: rows.select("centre", F.col("doc_id").alias(name), F.col("part").alias(f"{name}_part"))
+    pairs = side(few.where("outside"), "x").join(side(few, "y"), "centre").where("x_part != y_part and x != centre and y != centre").select(
+        F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    more = confirm(pairs).union(links_in_groups(apart.where(F.col("n") > FEW), docs, size))
+    return connected_components(found.union(more))
+
+
 def near_duplicates(docs: DataFrame, size: int = 2) -> DataFrame:
     """Each row's n_shingles, component_id and whether it is kept, one document per component.
 
@@ -181,7 +274,7 @@ def near_duplicates(docs: DataFrame, size: int = 2) -> DataFrame:
     classes = stored(classes)
     lists = stored(inverted_lists(classes))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    parts = link(lists, lambda pairs: confirmed(pairs, classes, texts, size))
+    parts = stored(components(lists, classes, texts, size))
     named = classes.join(parts, classes["doc_id"] == parts["id"], "left").select(
         F.col("set_key").alias("key"), F.coalesce("component", "doc_id").alias("component"))
     joined = rows.select("doc_id", "n_shingles", "set_key").join(

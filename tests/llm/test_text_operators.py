@@ -64,6 +64,23 @@ def test_quality_tells_prose_from_noise(spark):
     assert [r[0] for r in judged] == [True, False]
 
 
+def test_other_scripts_are_not_noise(spark):
+    russian = "Река была видна на севере города, и лодка, которая шла по ней, медленно повернула. Многие говорят, что это был первый из тех, кто вернулся. "
+    greek = "Το ποτάμι φαινόταν στα βόρεια της πόλης, και μια βάρκα που περνούσε από εκεί γύρισε αργά. Πολλοί λένε ότι αυτός ήταν ο πρώτος από όσους γύρισαν. "
+    chinese = "河流在城市的北边， 一条小船慢慢地转弯。 很多人说， 这是第一个。 早上他们离开了家， 看着安静的水面。 太阳升起来了， 老人讲了山路的故事， 还有冬天的雪。 大家坐下来吃饭， 孩子们谈到学校， 新书昨天到了。 "
+    other = " ".join(f"{i}. {t}" for i, t in enumerate((russian, greek)))
+    texts = [russian, greek, chinese + "".join(chr(0x4E00 + 37 * i) for i in range(120)), other]
+    noisy = [" ".join(f"{w}###" for w in t.split()) for t in texts[:2]]
+    judged = spark.createDataFrame([(t,) for t in texts + noisy], "text string").select(quality.judge(F.col("text"))["kept"]).collect()
+    assert [r[0] for r in judged] == [True] * 4 + [False] * 2
+
+
+def test_long_secrets_are_found(spark):
+    secret = "a1B2" * 60
+    df = spark.createDataFrame([(f"the api token = {secret} is here", 0)], "text string, n_chars long")
+    assert secret[:40] not in personal_data.redact(df).first()["text"]
+
+
 def test_license_labels_and_suppression(spark):
     df = spark.createDataFrame([("Licensed under the terms of the GNU General Public License, version 3. CC BY-NC, cc/by/nc",), ("",), (None,)], "text string")
     full, empty, null = licenses.scan(df, ["text"]).collect()
@@ -180,6 +197,27 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert near_duplicates.one_of_each(docs).count() == len(set(part))
 
 
+def test_large_groups_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_BLOCK", 40)
+    rnd = random.Random(12)
+    base, sets = [f"w{i}" for i in range(60)], {}
+    for i in range(300):  # some copies are only like other copies, not like the text they come from
+        text = list(base) if i % 3 else sets[i - 1][0][:] if i else list(base)
+        for _ in range(rnd.randint(0, 5)):
+            text[rnd.randrange(60)] = f"new{rnd.randint(0, 40)}"
+        sets[i] = text, {*zip(text, text[1:])}
+    part = list(range(300))
+    for i in sets:
+        for j in range(i):
+            a, b = sets[i][1], sets[j][1]
+            if part[i] != part[j] and 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((part[i], part[j]))
+                part = [low if p == high else p for p in part]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, (text, _) in sets.items()], "doc_id long, text string")
+    assert 5 < len(set(part)) < 200
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()} == dict(enumerate(part))
+
+
 def test_pipeline_keeps_edited_versions(spark):
     text = [f"w{i}" for i in range(100)]
     edited = [f"new{i}" if i in (10, 30, 50, 70, 90) else w for i, w in enumerate(text)]
