@@ -1,7 +1,8 @@
 """Quality rules for documents: repetition counts and divergence from language references.
 
 A document is compared with references of known languages by two histograms: the share of
-each character class, and the share of each common word.  The distance is Jensen-Shannon's
+each character class, and the share of each common word; the latter tells nothing about text in
+a script that no reference is written in.  The distance is Jensen-Shannon's
 (the square root of the divergence in bits, 0 to 1).  A text that is far from every language
 is junk: symbol noise, shouting, word lists.  Short texts have noisy histograms, so each
 comparison has a least length below which it never rejects.
@@ -11,6 +12,8 @@ All of it is column expressions on one row: no shuffle, whatever the size of the
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,10 @@ WORD_SHARES = {
            "du": 1.2, "une": 1.1, "que": 1.0, "est": 1.0, "pour": 0.9, "qui": 0.9, "dans": 0.9, "par": 0.8},
 }
 WORDS = sorted({word for shares in WORD_SHARES.values() for word in shares})
+SPELLINGS = [start + end for word in WORDS for start in (word, word.capitalize()) for end in ("", ",", ".")]
+
+# Of sentences, in Western and East Asian writing.
+PUNCTUATION = ".,;:!?'\"()-。，、；：！？（）「」“”‘’«»—–…"
 
 MIN_WORDS = 10              # fewer words are no document
 MAX_REPEAT_PERCENT = 20     # of the words, inside repeated passages
@@ -44,7 +51,7 @@ REPEAT_WINDOW = 5           # words of a repeated passage
 MIN_CLASS_CHARS = 200       # below, the character classes never reject
 MIN_COMMON_WORDS = 60       # below, the common words never reject
 MAX_CLASS_DISTANCE = 0.30
-MAX_SUM_OF_DISTANCES = 0.50  # of both histograms: prose with few common words stays
+MAX_SUM_OF_DISTANCES = 0.48  # of both histograms: prose with few common words stays
 
 
 def passages(words: Column) -> Column:
@@ -78,17 +85,27 @@ def repeated_words(words: Column) -> Column:
 def class_counts(text: Column) -> Column:
     """Characters of each class in ``CLASS_SHARES``, as an array."""
     def rest(r: Column) -> Column:
-        found = [F.regexp_count(r, F.lit(x)) for x in (r"[\p{L}\p{M}]", "[0-9]", r"""[.,;:!?'"()\-]""")]
-        return F.array(F.length(text) - F.length(r), *found, F.length(r) - sum(found[1:], found[0]))
+        # Small letters of other alphabets, and those of scripts without case, count with the first class.
+        small, *found = [F.regexp_count(r, F.lit(x)) for x in (
+            r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]", r"[\p{Lu}\p{Lt}]", "[0-9]", f"[{re.escape(PUNCTUATION)}]")]
+        return let(small, lambda n: F.array(
+            F.length(text) - F.length(r) + n, *found, F.length(r) - n - sum(found[1:], found[0])))
 
     return let(F.regexp_replace(text, rf"[a-zß-öø-ÿ{WHITE}]+", ""), rest)
 
 
+def in_known_script(text: Column) -> Column:
+    """Whether most letters are Latin ones, which all references are written in."""
+    other = F.length(F.regexp_replace(text, r"[\x00-\x7F\p{IsLatin}\P{L}]+", ""))
+    return 2 * other <= F.length(text) - F.regexp_count(text, F.lit(rf"[{WHITE}]"))
+
+
 def common_word_counts(words: Column) -> Column:
-    """How often each of ``WORDS`` occurs in ``words``, as an array."""
+    """How often each of ``WORDS`` occurs in ``words``, as an array; also at the start or end of a sentence."""
+    words = F.transform(F.filter(words, lambda w: w.isin(SPELLINGS)), lambda w: F.btrim(F.lower(w), F.lit(",.")))
     # With each word added once, equal words stand together and their places give the counts.
     listed = F.array(*map(F.lit, WORDS))
-    ordered = F.sort_array(F.concat(F.filter(words, lambda w: w.isin(WORDS)), listed))
+    ordered = F.sort_array(F.concat(words, listed))
     return let(ordered, lambda s: let(F.transform(listed, lambda w: F.array_position(s, w)), lambda p: F.transform(
         p, lambda x, i: F.coalesce(F.get(p, i + 1), F.size(s).cast("long") + 1) - x - 1)))
 
@@ -144,15 +161,16 @@ def judge(text: Column) -> Column:
             let(common_word_counts(words), lambda counts: let(n_words, lambda n: word_distance(counts, n))).alias("word_distance"),
         )
 
-    def verdict(m: Column) -> Column:
+    def verdict(m: Column, text: Column) -> Column:
         failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
         by_class = (m["n_text"] >= MIN_CLASS_CHARS) & (m["class_distance"] > MAX_CLASS_DISTANCE)
-        by_both = (m["n_words"] >= MIN_COMMON_WORDS) & (m["class_distance"] + m["word_distance"] > MAX_SUM_OF_DISTANCES)
+        by_both = ((m["n_words"] >= MIN_COMMON_WORDS) & (m["class_distance"] + m["word_distance"] > MAX_SUM_OF_DISTANCES)
+                   & in_known_script(text))
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
         return F.struct(*(m[name].alias(name) for name in names), failed.alias("base_failed"), (~failed & ~by_class & ~by_both).alias("kept"),
                         m["class_distance"].alias("class_distance"), m["word_distance"].alias("word_distance"))
 
-    return let(F.coalesce(text, F.lit("")), lambda t: let(white_words(t), lambda words: let(measured(t, words), verdict)))
+    return let(F.coalesce(text, F.lit("")), lambda t: let(white_words(t), lambda words: let(measured(t, words), lambda m: verdict(m, t))))
 
 
 def reject_junk(docs: DataFrame) -> DataFrame:
