@@ -40,7 +40,7 @@ CANDIDATES = {
     "national_phone": (re.compile(r"(?<![\w+.-])\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}(?![\w-])"), ()),
     "identity_number": (re.compile(r"(?<![\w-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![\w-])"), ()),
     "spelled_email": (re.compile(r"(?<!\w)[\w.+-]{1,64} ?[(\[]at[)\]] ?[\w-]{1,63}(?: ?[(\[]dot[)\]] ?[\w-]{1,63})+", re.I), ("(at)", "[at]")),
-    "secret": (re.compile(r"""(?<=["'=: ])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,128}(?![\w+/-])"""), ("=", ":")),
+    "secret": (re.compile(r"""(?<=["'=: ])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}(?![\w+/-])"""), ("=", ":")),
 }
 KINDS = ["email", "ip", "card", "phone", *CANDIDATES]
 CUES = ["phone|tel|call|mobile|fax|ring", "ssn|social|insurance|identity|passport", "token|key|secret|passw|auth|bearer",
