@@ -2,9 +2,9 @@
 
 Every shingle, of two words unless asked otherwise, is hashed once, and a document's sketch is its ``SKETCH`` least hashes.
 Documents with equal sets form one class and go on as one.  Inverted lists over the retained
-hashes propose pairs.  A document only enters the lists of its rarest hashes: two sketches
-that share at least ``c`` of ``m`` hashes share one among the ``m - c + 1`` rarest of each, so
-passages that thousands of documents have in common make no pairs by themselves.
+hashes propose pairs.  A list belongs to ``RUN`` hashes that follow each other in a sketch.
+Similar documents have such runs in common, since little of either lies between the hashes they
+share; unrelated ones that share some common shingles or a passage hardly ever do.
 
 A list of many near copies would hold pairs without number, of which a few suffice to connect
 them.  So a list's members are first compared with one of them, its centre, and only members
@@ -35,6 +35,9 @@ SKETCH = 48
 # Hashes that two linked documents' full sketches share, but for about one pair in a million:
 # each of 48 is shared with a probability of 0.8.
 SHARED = 24
+# Linked documents have a run of so many retained hashes in common.  That is certain if their
+# sets fit the sketches; of full sketches, about one pair in twenty million has none.
+RUN = 3
 FEW = 24                # members outside a list's main component that are compared with all
 GROUP_BLOCK = 512       # members of a large group that are compared at once with as many others
 COLUMNS = 4096          # values of their sets that are counted at once
@@ -101,19 +104,19 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def inverted_lists(classes: DataFrame) -> DataFrame:
-    """(value, doc_id): which documents have each retained hash among their rarest, if two or more do."""
-    retained = classes.select("doc_id", "n_shingles", F.size("sketch").alias("m"), F.explode("sketch").alias("value"))
+    """(value, doc_id, weight): the documents that retain each run of hashes, if two or more do.
+
+    Sets of four and five shingles may be linked by runs of two alone; smaller ones only equal others.
+    """
+    runs = lambda length: F.transform(
+        F.sequence(F.lit(1), F.size("sketch") - length + 1), lambda start: F.xxhash64(F.slice("sketch", start, length)))
+    m = F.size("sketch")
+    retained = classes.where(m > RUN).select(
+        "doc_id", F.explode(F.when(m > 5, runs(RUN)).otherwise(F.concat(runs(RUN), runs(2)))).alias("value"))
     common = retained.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1")
-    mine = Window.partitionBy("doc_id")
-    # Sets that fit a sketch together with any partner's share at least 80 of 100 exactly.
-    needed = F.when(F.col("n_shingles") * 100 <= SKETCH * PERCENT, F.ceil(F.col("m") * PERCENT / 100)).otherwise(SHARED)
-    # Hashes that no other document retains are the rarest and take the first places.
-    ranked = retained.join(common, "value").withColumn("alone", F.col("m") - F.count("*").over(mine)).withColumn(
-        "rank", F.row_number().over(mine.orderBy("docs", "value")))
-    # Documents with common hashes are like many others.
-    rare = ranked.withColumn("weight", F.sum("docs").over(mine)).where(
-        F.col("alone") + F.col("rank") <= F.col("m") - needed + 1).select("value", "doc_id", "weight")
-    return rare.join(rare.groupBy("value").count().where("count > 1").select("value"), "value")
+    # Documents with common runs are like many others.
+    return retained.join(common, "value").select(
+        "value", "doc_id", F.sum("docs").over(Window.partitionBy("doc_id")).alias("weight"))
 
 
 def sketch_likeness(a: Column, b: Column) -> Column:
