@@ -28,7 +28,6 @@ from quarry.llm.columns import read_documents
 from quarry.llm.components import connected_components
 from quarry.llm.stored import stored
 from quarry.llm.tokens import text_slices
-from quarry.operators.sizing import ROW_OVERHEAD_BYTES, fits_broadcast
 
 PERCENT = 80            # least similarity of linked documents
 SKETCH = 48
@@ -40,6 +39,7 @@ SHARED = 24
 RUN = 3
 FEW = 24                # members outside a list's main component that are compared with all
 GROUP_BLOCK = 512       # members of a large group that are compared at once with as many others
+SLOTS = 1 << 25         # bits of the map that tells which texts are needed, 4 MB for any number of texts
 COLUMNS = 4096          # values of their sets that are counted at once
 CENTRE_ROUNDS = 4       # of lists with more; then they are compared with all as well
 
@@ -125,6 +125,21 @@ def sketch_likeness(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(union, F.array_intersect(a, b))) / F.size(union)
 
 
+def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The (doc_id, text) rows whose doc_id is in ``ids``.
+
+    A map of ``SLOTS`` bits, broadcast to all tasks, drops most other texts where they are read,
+    so that they aren't shuffled.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    bits = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, 1)), 16, 10).cast("long")
+    marked = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1
+    likely = docs.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("bucket")).where(marked)
+    return likely.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+
+
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets are similar enough; the sets are made from ``docs``."""
     side = lambda table, name: table.select(*(F.col(c).alias(name if c == "doc_id" else f"{c}_{name}") for c in table.columns))
@@ -133,9 +148,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int)
     likely = stored(pairs.join(side(about, "a"), "a").join(side(about, "b"), "b").where(
         similar_size & (sketch_likeness(F.col("sketch_a"), F.col("sketch_b")) * SKETCH >= SHARED)).select("a", "b", "n_a", "n_b"))
     ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if fits_broadcast(docs.sparkSession, likely.count() * 2 * ROW_OVERHEAD_BYTES):
-        ids = F.broadcast(ids)
-    sets = stored(full_sets(docs.join(ids, "doc_id", "left_semi"), size))
+    sets = stored(full_sets(rows_of(docs, ids), size))
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b").where(
         both * 100 >= (F.col("n_a") + F.col("n_b") - both) * PERCENT).select("a", "b").distinct()
@@ -230,7 +243,7 @@ def links_in_groups(groups: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     asking = groups.where("outside").withColumn("x", own("n_outside")).withColumn("y", every("n")).withColumn("outside", F.lit(True))
     asked = groups.withColumn("y", own("n")).withColumn("x", every("n_outside")).withColumn("outside", F.lit(False))
     ids = groups.select("doc_id").distinct()
-    sets = stored(full_sets(docs.join(ids, "doc_id", "left_semi"), size).groupBy("doc_id").agg(F.first("shingles").alias("shingles")))
+    sets = stored(full_sets(rows_of(docs, ids), size).groupBy("doc_id").agg(F.first("shingles").alias("shingles")))
     return asking.unionByName(asked).select("centre", "x", "y", "doc_id", "part", "outside").join(sets, "doc_id").groupBy(
         "centre", "x", "y").applyInArrow(links_between, "a long, b long")
 
