@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import is_whole_number_text
@@ -132,6 +132,22 @@ def allstar_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost.select("player_id", "year_id", "team_id", "missing")
 
 
+def allstar_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known player's first and last all-star season, their number and the longest run without a gap."""
+    is_year = F.col("year_id").rlike(r"^[0-9]{1,9}\z")
+    seasons = read_table(spark, data_dir, "allstar_games").where(is_year).select(
+        "player_id", F.col("year_id").try_cast("int").alias("season")).distinct()
+    # Successive seasons are as far apart as their places, so the difference names the run.
+    place = F.row_number().over(Window.partitionBy("player_id").orderBy("season"))
+    runs = seasons.withColumn("run", F.col("season") - place).groupBy("player_id", "run").agg(
+        F.min("season").alias("start"), F.max("season").alias("end"), F.count("*").alias("length"))
+    careers = runs.groupBy("player_id").agg(
+        F.min("start").alias("first_season"), F.max("end").alias("last_season"), F.sum("length").alias("n_seasons"),
+        F.max("length").alias("longest_run"), F.min_by("start", F.struct(-F.col("length"), "start")).alias("run_start"))
+    players = read_table(spark, data_dir, "players").select("player_id", "name_first", "name_last").distinct()
+    return players.join(careers, "player_id")
+
+
 # ---------------------------------------------------------------- SQL stating each result (run by DuckDB in tests)
 
 PLAYER_HEIGHTS_SQL = """
@@ -183,3 +199,15 @@ WITH g AS (SELECT player_id, year_id, team_id, player_id IN (SELECT player_id FR
 SELECT player_id, year_id, team_id, CASE WHEN p THEN 'team' WHEN t THEN 'player' ELSE 'both' END AS missing
 FROM g WHERE NOT (p AND t)
 """
+
+ALLSTAR_CAREERS_SQL = """
+WITH s AS (SELECT DISTINCT player_id, CAST(year_id AS INTEGER) AS y FROM allstar_games WHERE regexp_full_match(year_id, '[0-9]{1,9}')),
+starts AS (SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM s AS b WHERE b.player_id = s.player_id AND b.y = s.y - 1)),
+ends AS (SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM s AS b WHERE b.player_id = s.player_id AND b.y = s.y + 1)),
+runs AS (SELECT a.player_id, a.y, min(e.y) - a.y + 1 AS n FROM starts a JOIN ends e ON e.player_id = a.player_id AND e.y >= a.y GROUP BY a.player_id, a.y),
+best AS (SELECT player_id, y, n FROM runs QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY n DESC, y) = 1)
+SELECT p.player_id, p.name_first, p.name_last, min(s.y) AS first_season, max(s.y) AS last_season, count(*) AS n_seasons,
+       any_value(best.n)::BIGINT AS longest_run, any_value(best.y) AS run_start
+FROM (SELECT DISTINCT player_id, name_first, name_last FROM players) p JOIN s USING (player_id) JOIN best USING (player_id)
+GROUP BY ALL
+"""

@@ -51,7 +51,9 @@ def split_airport_lines(lines: DataFrame, col: str = "value") -> tuple[DataFrame
         csv_field_count(F.col(col)).alias("n_fields"),
         F.from_csv(F.col(col), schema, {"escape": '"', "columnNameOfCorruptRecord": _BAD}).alias("r"),
     )
-    fields = {name: F.when(F.col(f"r.{name}") != MISSING, F.col(f"r.{name}")) for name, _ in AIRPORT_FIELDS}
+    # The parser returns NULL for an empty field, which is text like any other.
+    texts = {name: F.coalesce(F.col(f"r.{name}"), F.lit("")) for name, _ in AIRPORT_FIELDS}
+    fields = {name: F.when(text != MISSING, text) for name, text in texts.items()}
     reason = F.when(F.col("n_fields") != len(AIRPORT_FIELDS), F.lit("wrong field count")).when(
         F.col(f"r.{_BAD}").isNotNull(), F.lit("unparseable line")
     )
@@ -187,7 +189,7 @@ WITH f AS (
 u AS (
   SELECT n, raw, list_transform(raw, lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS q
   FROM f),
-v AS (SELECT n, raw, list_transform(q, lambda x: CASE WHEN x = '\N' OR x = '' THEN NULL ELSE x END) AS f FROM u)
+v AS (SELECT n, raw, list_transform(q, lambda x: CASE WHEN x = '\N' THEN NULL ELSE x END) AS f FROM u)
 SELECT DISTINCT CAST(f[1] AS BIGINT) AS airport_id, f[2] AS name, f[3] AS city, f[4] AS country, f[5] AS code,
        f[6] AS icao, CAST(f[7] AS DOUBLE) AS latitude, CAST(f[8] AS DOUBLE) AS longitude,
        CAST(f[9] AS BIGINT) AS altitude, CAST(f[10] AS DOUBLE) AS utc_offset, f[11] AS dst, f[12] AS tz_name,

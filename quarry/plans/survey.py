@@ -11,6 +11,7 @@ from quarry.sources.files import read_table
 from quarry.sources.storage import scratch_path
 
 FEATURES = ["gender", "age_new", "NBFI", "EBFI", "OBFI", "ABFI", "CBFI"]
+SCALES = ["NBFI", "EBFI", "OBFI", "ABFI", "CBFI"]
 LABEL = "nar_sum"
 SEED = 200
 WEIGHTS = (0.7, 0.3)
@@ -82,6 +83,24 @@ def survey_test_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.rmse(survey_test_predictions(spark, data_dir), LABEL)
 
 
+def survey_scale_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cronbach's alpha of each personality scale: how consistently its three items measure one trait.
+
+    One pass over all respondents; one with a missing item is left out of that scale only.
+    """
+    rows = []
+    for scale in SCALES:
+        items = [F.col(f"{scale}{k}").cast("double") for k in (1, 2, 3)]
+        complete = F.lit(True)
+        for item in items:
+            complete &= item.isNotNull() & ~F.isnan(item)
+        spread = lambda value: F.var_samp(F.when(complete, value))
+        total = spread(items[0] + items[1] + items[2])
+        alpha = F.when(total != 0, 1.5 * (1 - (spread(items[0]) + spread(items[1]) + spread(items[2])) / total))
+        rows.append(F.struct(F.lit(scale).alias("scale"), F.count(F.when(complete, 1)).alias("n"), alpha.alias("alpha")))
+    return read_table(spark, data_dir, "survey_responses").agg(F.array(*rows).alias("scales")).select(F.inline("scales"))
+
+
 # ---------------------------------------------------------------- SQL stating each result (run by DuckDB in tests)
 
 SURVEY_PREPARED_SQL = """
@@ -96,3 +115,10 @@ SELECT response_id,
             THEN 'train' ELSE 'test' END AS split
 FROM ({SURVEY_PREPARED_SQL})
 """
+
+SURVEY_SCALE_RELIABILITY_SQL = " UNION ALL ".join(f"""
+SELECT '{s}' AS scale, count(*) AS n,
+       CASE WHEN var_samp({s}1 + {s}2 + {s}3) > 0
+            THEN 1.5 * (1 - (var_samp({s}1) + var_samp({s}2) + var_samp({s}3)) / var_samp({s}1 + {s}2 + {s}3)) END AS alpha
+FROM survey_responses WHERE {s}1 + {s}2 + {s}3 IS NOT NULL AND NOT isnan(CAST({s}1 + {s}2 + {s}3 AS DOUBLE))
+""" for s in SCALES)

@@ -7,7 +7,7 @@ raw rows.  Jobs that persist results write below the session's shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,6 +149,25 @@ def hashtag_bursts(spark: SparkSession, data_dir: str, at_least: int = 10, facto
     return events.bursts(tweet_hashtag_rows(spark, data_dir), "posted_at", "hashtag", at_least, factor, hours)
 
 
+def hashtag_takeoff(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
+    """Who used each widespread tag first, and when it passed ``threshold`` tweets.
+
+    Only the first tweets of a tag are ranked, and each partition passes on no more than those,
+    so the tournament tag is no burden to the task that ranks it.
+    """
+    uses = text.tag_rows(read_tweets(spark, data_dir), "hashtags", ["tweet_id", "posted_at", "name"]).where("tweet_id IS NOT NULL")
+    first_use = F.struct(F.col("posted_at").isNull(), F.col("posted_at").alias("at"), F.col("name").isNull(), F.col("name").alias("author"))
+    tagged = uses.groupBy("hashtag", "tweet_id").agg(F.min(first_use).alias("use")).select("hashtag", "tweet_id", "use.at", "use.author")
+    in_time = Window.partitionBy("hashtag").orderBy(F.col("at").asc_nulls_last(), "tweet_id")
+    early = tagged.withColumn("place", F.row_number().over(in_time)).where(F.col("place") <= threshold + 1)
+    of = lambda place, name: F.max(F.when(F.col("place") == place, F.col(name)))
+    starts = early.groupBy("hashtag").agg(
+        of(1, "tweet_id").alias("first_tweet_id"), of(1, "author").alias("first_author"), of(1, "at").alias("started_at"),
+        of(threshold + 1, "at").alias("took_off_at"), F.max("place").alias("places")).where(F.col("places") > threshold)
+    totals = tagged.groupBy("hashtag").agg(F.count("*").alias("n_tweets"))
+    return totals.join(starts, "hashtag").drop("places")
+
+
 def split_late(tweets: DataFrame, max_lag_micros: int = DAY_MICROS) -> tuple[DataFrame, DataFrame]:
     """``(late, on_time)``: rows received more than ``max_lag`` after posting, and the rest."""
     # Differences of wall-clock microseconds: exact whatever the session time zone.
@@ -284,3 +303,13 @@ b AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY hashtag ORDER BY hour_start
                          RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0)::BIGINT AS n_before FROM h)
 SELECT hour_start, hashtag, n, n_before FROM b WHERE n >= 10 AND n * 24 > 5 * n_before
 """
+
+HASHTAG_TAKEOFF_SQL = """
+WITH u AS (SELECT unnest(string_split(hashtags, ',')) AS hashtag, tweet_id, posted_at, name FROM tweets WHERE hashtags IS NOT NULL),
+t AS (SELECT * FROM u WHERE tweet_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY hashtag, tweet_id ORDER BY posted_at NULLS LAST, name NULLS LAST) = 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY hashtag ORDER BY posted_at NULLS LAST, tweet_id) AS place FROM t)
+SELECT hashtag, count(*) AS n_tweets, max(tweet_id) FILTER (place = 1) AS first_tweet_id, max(name) FILTER (place = 1) AS first_author,
+       max(posted_at) FILTER (place = 1) AS started_at, max(posted_at) FILTER (place = 101) AS took_off_at
+FROM r GROUP BY hashtag HAVING count(*) > 100
+"""
