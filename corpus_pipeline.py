@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in stages that each read the last one's result.
 
 Quality rules drop junk, one document of each group of near duplicates stays, personal data is
-replaced, sources are mixed to their target weights, and the result is packed into sequences.
+replaced, sources are mixed to their target weights, and the result is packed into sequences of
+token ids, ready for training.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.packed_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    return packing.training_sequences(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [

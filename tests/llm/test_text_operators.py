@@ -254,6 +254,20 @@ def test_packing_is_gapless_and_tight(docs):
     assert max(ends.values()) <= 2048 and len(ends) <= sum(r["length"] for r in rows) / 2048 + 2
 
 
+def test_packed_sequences_hold_every_token(spark, docs, texts):
+    encode = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")).encode
+    found = {}
+    for row in corpus_pipeline.sequence_packing(spark, docs, "").collect():
+        assert len(row["ids"]) == sum(p["length"] for p in row["pieces"]) <= 2048
+        for p in row["pieces"]:
+            found[p["doc_id"], p["start"]] = row["ids"][p["offset"]:p["offset"] + p["length"]]
+    for i, text in enumerate(texts):
+        ids = [*encode(text or "", add_special_tokens=False).ids, 0]
+        assert [t for key in sorted(found) if key[0] == i for t in found[key]] == ids
+    rows = packing.packed_documents(docs, tokenizer_file("word_bpe_49k.json")).collect()
+    assert {(r["doc_id"], r["start"]): r["ids"] for r in rows} == found
+
+
 def test_strict_personal_data_as_plain_patterns():
     rnd = random.Random(1)
     for _ in range(3000):
