@@ -245,6 +245,25 @@ def test_passages_without_long_sentences_are_found(spark):
     assert all(r["kept"] == (r["doc_id"] % 2 == 0) and r["first_doc_id"] == r["doc_id"] // 2 * 2 for r in found)
 
 
+def test_repeated_passages_read_each_text_once(spark):
+    rnd = random.Random(3)
+    sentence = lambda: [f"w{rnd.randint(0, 10**6)}" for _ in range(30)]
+    rows, read = [], spark.sparkContext.accumulator(0)
+    for i in range(0, 40, 2):
+        first = sentence()
+        rows += [(i, " ".join(first) + "."), (i + 1, " ".join([*first[:-1], "changed."]))]
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(counted, "doc_id long, text string")
+    found = paragraphs.repeated_passages(docs).where("n_words = 30").collect()
+    assert {(r["doc_id"], r["first_doc_id"], r["kept"]) for r in found} == {(i, i // 2 * 2, i % 2 == 0) for i in range(40)}
+    assert read.value == 40
+
+
 def test_packing_is_gapless_and_tight(docs):
     rows = packing.packed_documents(docs, tokenizer_file("word_bpe_49k.json")).orderBy("sequence_id", "offset").collect()
     ends = {}
