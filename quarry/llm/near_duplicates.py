@@ -126,18 +126,18 @@ def sketch_likeness(a: Column, b: Column) -> Column:
 
 
 def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The (doc_id, text) rows whose doc_id is in ``ids``.
+    """The (doc_id, text) rows whose doc_id is in ``ids``, and perhaps a few others.
 
-    A map of ``SLOTS`` bits, broadcast to all tasks, drops most other texts where they are read,
-    so that they aren't shuffled.
+    A map of ``SLOTS`` bits, broadcast to all tasks, drops the others where they are read, so that
+    no text is shuffled.  Those that share a bit with one of ``ids`` stay; joins by doc_id drop them.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
     bits = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     place = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, 1)), 16, 10).cast("long")
     marked = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1
-    likely = docs.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("bucket")).where(marked)
-    return likely.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    return docs.where("doc_id is not null").join(
+        F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("bucket")).where(marked).select("doc_id", "text")
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:

@@ -218,6 +218,22 @@ def test_large_groups_match_all_pairs(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()} == dict(enumerate(part))
 
 
+def test_needed_texts_are_found_without_shuffling_any(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    ids = spark.range(0, 3000, 7).select(F.col("id").alias("doc_id"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were very many ids
+    try:
+        found = near_duplicates.rows_of(docs, ids)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = {r["doc_id"]: r["text"] for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert all(rows[i] == str(i) for i in range(0, 3000, 7))
+    assert len(rows) < 440  # 429 are needed
+
+
 def test_pipeline_keeps_edited_versions(spark):
     text = [f"w{i}" for i in range(100)]
     edited = [f"new{i}" if i in (10, 30, 50, 70, 90) else w for i, w in enumerate(text)]
