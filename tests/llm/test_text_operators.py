@@ -280,6 +280,19 @@ def test_repeated_passages_read_each_text_once(spark):
     assert read.value == 40
 
 
+def test_linked_lists_compare_each_pair_once(spark):
+    lists = spark.createDataFrame([(1, 1), (1, 2), (2, 3), (2, 4), (2, 5), (2, 6)], "value long, doc_id long")
+    compared = []
+
+    def confirm(pairs):
+        compared.extend((r["a"], r["b"]) for r in pairs.collect())
+        return pairs.where("a = 6 and b = 4")
+
+    found = {r["id"]: r["component"] for r in near_duplicates.link(lists, confirm).collect()}
+    assert found == {4: 4, 6: 4}
+    assert sorted(compared) == [(2, 1), (4, 3), (5, 3), (5, 4), (6, 3), (6, 4), (6, 5)]
+
+
 def test_packing_is_gapless_and_tight(docs):
     rows = packing.packed_documents(docs, tokenizer_file("word_bpe_49k.json")).orderBy("sequence_id", "offset").collect()
     ends = {}
