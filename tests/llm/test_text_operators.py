@@ -280,6 +280,24 @@ def test_repeated_passages_read_each_text_once(spark):
     assert read.value == 40
 
 
+def test_paragraphs_with_only_a_common_phrase_are_not_compared(spark, monkeypatch):
+    rnd = random.Random(4)
+    words = lambda n: [f"w{rnd.randint(0, 10**6)}" for _ in range(n)]
+    phrase, first = words(7), words(40)
+    rows = [(i, " ".join([*phrase, *words(7)]) + ".") for i in range(300)]
+    rows += [(300, " ".join(first) + "."), (301, " ".join([*first[1:-1], "changed."]))]
+    compared, link = set(), paragraphs.link
+
+    def seen(lists, confirm):
+        compared.update(r["doc_id"] for r in lists.collect())
+        return link(lists, confirm)
+
+    monkeypatch.setattr(paragraphs, "link", seen)
+    found = paragraphs.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {300, 301} == {r["doc_id"] for r in found}
+    assert len({r["component"] for r in found if r["n_words"] >= 39}) == 1 and len(compared) == 2
+
+
 def test_linked_lists_compare_each_pair_once(spark):
     lists = spark.createDataFrame([(1, 1), (1, 2), (2, 3), (2, 4), (2, 5), (2, 6)], "value long, doc_id long")
     compared = []
